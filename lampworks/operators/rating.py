@@ -2,11 +2,12 @@
 
 Difficulty rating: a Rasch (one-parameter logistic) model,
 ``P(pass) = sigmoid(skill[player] - difficulty[item])``, fitted by
-alternating Newton steps with an L2 prior that keeps items everybody passes
-(or nobody does) finite.  Every step is a join of the outcome pairs with the
-current parameters and one grouped aggregation per side, so it scales with
-the number of (player, item) pairs; the parameters are checkpointed after
-each step so the plan does not grow with the number of iterations.
+simultaneous per-parameter Newton steps with an L2 prior that keeps items
+everybody passes (or nobody does) finite.  Every step is a join of the
+outcome pairs with the current parameters and one grouped aggregation per
+side, so it scales with the number of (player, item) pairs; the parameters
+are checkpointed after each step so the plan does not grow with the number
+of iterations.
 
 Level model: a linear regression (Spark ML) from an item's clear-status mix
 to the number in its catalog level, with one offset per catalog, used to
@@ -33,46 +34,55 @@ def _sigmoid(x):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
-def fit_rasch(outcomes: DataFrame, iterations: int = 15, prior: float = 0.1,
+def fit_rasch(outcomes: DataFrame, iterations: int = 12, prior: float = 0.1,
               max_step: float = 2.0) -> tuple[DataFrame, DataFrame]:
     """Fit the model; returns ``(items, players)``.
 
     items: item_type, item_id, difficulty, players, pass_rate
     players: player_id, skill, items
-    """
-    skills = outcomes.select("player_id").distinct().withColumn("skill", F.lit(0.0))
-    diffs = outcomes.select(*KEY).distinct().withColumn("difficulty", F.lit(0.0))
 
-    def newton(grouped_by, sign):
-        # Per parameter θ: log-likelihood gradient sum(sign * (y - p)) and
-        # curvature sum(p * (1 - p)); with the prior, the Newton step is
-        # (gradient - prior * θ) / (curvature + prior).
-        return grouped_by.agg(
-            F.sum(F.lit(sign) * (F.col("passed") - F.col("_p"))).alias("_g"),
-            F.sum(F.col("_p") * (1 - F.col("_p"))).alias("_h"))
+    Each step scores every pair with the current parameters once and takes a
+    Newton step for every item and every player from that one scoring
+    (a Jacobi update); both parameter sets are written as one checkpointed
+    table, so a step is one job and lineage never grows.
+    """
+    # The pairs are read once per step: freeze them so no step re-derives them.
+    outcomes = outcomes.checkpoint(eager=True)
+    params = (outcomes.select(*KEY).distinct()
+              .select(*KEY, F.lit(None).cast("long").alias("player_id"), F.lit(0.0).alias("theta"))
+              .unionByName(outcomes.select("player_id").distinct()
+                           .select(F.lit(None).cast("string").alias("item_type"),
+                                   F.lit(None).cast("string").alias("item_id"),
+                                   "player_id", F.lit(0.0).alias("theta"))))
+
+    def newton_step(theta: str, sign: float):
+        # Log-likelihood gradient sum(sign * (y - p)) and curvature
+        # sum(p * (1 - p)); with the prior the step is
+        # (gradient - prior * θ) / (curvature + prior), clamped.
+        g = F.sum(F.lit(sign) * (F.col("passed") - F.col("_p")))
+        h = F.sum(F.col("_p") * (1 - F.col("_p")))
+        step = (g - prior * F.first(theta)) / (h + prior)
+        return F.first(theta) + F.greatest(F.lit(-max_step), F.least(F.lit(max_step), step))
 
     for _ in range(iterations):
-        joined = outcomes.join(skills, "player_id").join(diffs, KEY)
-        scored = joined.withColumn("_p", _sigmoid(F.col("skill") - F.col("difficulty")))
-        step = newton(scored.groupBy(*KEY, "difficulty"), -1.0)
-        delta = (F.col("_g") - prior * F.col("difficulty")) / (F.col("_h") + prior)
-        diffs = step.select(*KEY, (F.col("difficulty") +
-                                   F.greatest(F.lit(-max_step), F.least(F.lit(max_step), delta)))
-                            .alias("difficulty"))
-        diffs = diffs.checkpoint(eager=True)
-        joined = outcomes.join(skills, "player_id").join(diffs, KEY)
-        scored = joined.withColumn("_p", _sigmoid(F.col("skill") - F.col("difficulty")))
-        step = newton(scored.groupBy("player_id", "skill"), 1.0)
-        delta = (F.col("_g") - prior * F.col("skill")) / (F.col("_h") + prior)
-        skills = step.select("player_id", (F.col("skill") +
-                                           F.greatest(F.lit(-max_step), F.least(F.lit(max_step), delta)))
-                             .alias("skill")).checkpoint(eager=True)
+        skills = params.where(F.col("player_id").isNotNull()).select("player_id", F.col("theta").alias("skill"))
+        diffs = params.where(F.col("item_id").isNotNull()).select(*KEY, F.col("theta").alias("difficulty"))
+        scored = (outcomes.join(skills, "player_id").join(diffs, KEY)
+                  .withColumn("_p", _sigmoid(F.col("skill") - F.col("difficulty"))))
+        item_step = scored.groupBy(*KEY).agg(newton_step("difficulty", -1.0).alias("theta")) \
+            .select(*KEY, F.lit(None).cast("long").alias("player_id"), "theta")
+        player_step = scored.groupBy("player_id").agg(newton_step("skill", 1.0).alias("theta")) \
+            .select(F.lit(None).cast("string").alias("item_type"), F.lit(None).cast("string").alias("item_id"),
+                    "player_id", "theta")
+        params = item_step.unionByName(player_step).checkpoint(eager=True)
 
     item_stats = outcomes.groupBy(*KEY).agg(F.count(F.lit(1)).cast("long").alias("players"),
                                              F.avg("passed").alias("pass_rate"))
     player_stats = outcomes.groupBy("player_id").agg(F.count(F.lit(1)).cast("long").alias("items"))
-    items = diffs.join(item_stats, KEY).select(*KEY, "difficulty", "players", "pass_rate")
-    players = skills.join(player_stats, "player_id").select("player_id", "skill", "items")
+    items = params.where(F.col("item_id").isNotNull()).join(item_stats, KEY) \
+        .select(*KEY, F.col("theta").alias("difficulty"), "players", "pass_rate")
+    players = params.where(F.col("player_id").isNotNull()).join(player_stats, "player_id") \
+        .select("player_id", F.col("theta").alias("skill"), "items")
     return items, players
 
 

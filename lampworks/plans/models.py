@@ -11,7 +11,7 @@ from lampworks.plans.build import LeaderboardBuild
 KEY = ["item_type", "item_id"]
 
 
-def item_difficulty_rating(spark: SparkSession, data_dir: str, iterations: int = 15) -> DataFrame:
+def item_difficulty_rating(spark: SparkSession, data_dir: str, iterations: int = 12) -> DataFrame:
     """Difficulty per listed item from its players' pass and fail outcomes
     (a Rasch model fitted jointly with a skill per player)."""
     build = LeaderboardBuild(spark, data_dir)
@@ -20,7 +20,7 @@ def item_difficulty_rating(spark: SparkSession, data_dir: str, iterations: int =
     return items
 
 
-def player_skill_rating(spark: SparkSession, data_dir: str, iterations: int = 15) -> DataFrame:
+def player_skill_rating(spark: SparkSession, data_dir: str, iterations: int = 12) -> DataFrame:
     """Skill per player from the same fitted model."""
     build = LeaderboardBuild(spark, data_dir)
     best = rankings.best_records(build.landed)

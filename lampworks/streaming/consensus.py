@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from lampworks.functions import votes
 from lampworks.session import scratch_path
 from lampworks.streaming import snapshots
-from lampworks.streaming.sources import conformed_stream
+from lampworks.streaming.sources import conformed_stream, run_stream
 
 KEY = ["item_type", "item_id"]
 TALLY_SCHEMA = T.StructType([T.StructField("item_type", T.StringType()),
@@ -30,7 +30,8 @@ RESULT_SCHEMA = T.StructType([T.StructField("item_type", T.StringType()),
 
 
 def run_note_consensus(spark: SparkSession, data_dir: str, out: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       stop_after_batches: int | None = None) -> None:
     tally_dir, result_dir = os.path.join(out, "tally"), os.path.join(out, "consensus")
     rows = conformed_stream(spark, data_dir, keep=(), max_files_per_trigger=max_files_per_trigger)
     counts = (rows.where(F.col("item_type").isNotNull() & F.col("item_id").isNotNull())
@@ -42,9 +43,9 @@ def run_note_consensus(spark: SparkSession, data_dir: str, out: str,
         tally = snapshots.latest(spark, tally_dir, TALLY_SCHEMA).join(touched, KEY, "left_semi")
         snapshots.upsert(spark, result_dir, votes.winner(tally, KEY, "num_notes"), KEY, batch_id)
 
-    (counts.writeStream.outputMode("update").foreachBatch(apply)
-     .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
+    writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
+              .option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    run_stream(writer, None, stop_after_batches)
 
 
 def streaming_note_consensus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,13 +17,14 @@ from lampworks.operators import marts
 from lampworks.plans.build import LeaderboardBuild
 from lampworks.session import scratch_path
 from lampworks.streaming import snapshots
-from lampworks.streaming.sources import conformed_stream
+from lampworks.streaming.sources import conformed_stream, run_stream
 
 GRADE_KEY = ["player_id", "ladder_name"]
 
 
 def run_grade_updates(spark: SparkSession, data_dir: str, out: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None,
+                      stop_after_batches: int | None = None) -> None:
     build = LeaderboardBuild(spark, data_dir, os.path.join(out, "catalog"))
     build.use_registry_snapshot(build.publish_registry())
     ladders = build.ladder_levels.checkpoint(eager=True)
@@ -34,9 +35,9 @@ def run_grade_updates(spark: SparkSession, data_dir: str, out: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         snapshots.upsert(spark, grade_dir, batch, GRADE_KEY, batch_id)
 
-    (grades.writeStream.outputMode("update").foreachBatch(apply)
-     .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
+    writer = (grades.writeStream.outputMode("update").foreachBatch(apply)
+              .option("checkpointLocation", os.path.join(out, "_checkpoint")))
+    run_stream(writer, None, stop_after_batches)
 
 
 def streaming_grade_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,33 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lampworks.session import scratch_path
-from lampworks.streaming.sources import conformed_stream
+from lampworks.streaming.sources import conformed_stream, run_stream
 
 COLUMNS = ["file_name", "item_type", "item_id", "player_id", "player_name", "clear", "pg", "gr",
            "minbp", "num_notes", "landed_at"]
 
 
 def run_ingest(spark: SparkSession, data_dir: str, table_dir: str, checkpoint_dir: str,
-               max_files_per_trigger: int | None = None, max_batches: int | None = None) -> None:
-    """Process landed files not taken yet and append them to ``table_dir``.
-
-    ``max_batches`` stops after that many micro-batches (a planned stop);
-    otherwise every available file is processed.
-    """
+               max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
+    """Process landed files not taken yet and append their rows to ``table_dir``."""
     rows = conformed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger).select(*COLUMNS)
     writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))
-    if max_batches is None:
-        writer.trigger(availableNow=True).start(table_dir).awaitTermination()
-        return
-    query = writer.trigger(processingTime="0 seconds").start(table_dir)
-    try:
-        while query.isActive and len(query.recentProgress) < max_batches:
-            query.awaitTermination(0.2)
-            if not query.status.get("isDataAvailable", True) and not query.status.get("isTriggerActive"):
-                break
-    finally:
-        query.stop()
+    run_stream(writer, table_dir, stop_after_batches)
 
 
 def ingest_rankings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

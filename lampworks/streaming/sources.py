@@ -38,3 +38,25 @@ def conformed_stream(spark: SparkSession, data_dir: str, keep=("file_name", "lan
     rows = read_stream(spark, data_dir, "ranking_rows", max_files_per_trigger)
     detail = read_stream(spark, data_dir, "ranking_detail_rows", max_files_per_trigger)
     return rankings.conform_rankings(rows, detail, keep=keep)
+
+
+def run_stream(writer, start_arg: str | None = None, stop_after_batches: int | None = None) -> None:
+    """Start a configured ``DataStreamWriter`` and run it.
+
+    By default every available file is processed and the query ends.  With
+    ``stop_after_batches`` the query is stopped once that many micro-batches
+    have committed (a planned stop); a later run resumes from the checkpoint.
+    """
+    if stop_after_batches is None:
+        query = writer.trigger(availableNow=True).start(*([start_arg] if start_arg else []))
+        query.awaitTermination()
+        return
+    query = writer.trigger(processingTime="500 milliseconds").start(*([start_arg] if start_arg else []))
+    try:
+        while query.isActive:
+            progress = query.lastProgress
+            if progress and progress.get("batchId", -1) >= stop_after_batches - 1:
+                break
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
