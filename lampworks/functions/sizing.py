@@ -1,14 +1,29 @@
-"""Broadcast a join side only behind a measured bound on its size."""
+"""Broadcast a join side only behind a measured bound on its size.
+
+A derived table (item keys, votes per item, ladder levels) has no size the
+planner can trust: join estimates multiply, so the planner plans a shuffle of
+the large side, and adaptive execution only switches to a broadcast after
+that shuffle has run.  ``frozen_side`` therefore materialises the small side
+once (a reliable checkpoint), counts it, and hints a broadcast when the count
+is within the bound, so the large table is joined in place without moving.
+Beyond the bound the frozen table is returned unhinted and the join is a
+shuffle join, with AQE splitting any hot partition.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lampworks.session import checkpoint_root
+
 # Manifests and catalog indexes list catalogs, not items; this many rows is
 # far more than any real one and still a trivial broadcast.
 SMALL_TABLE_ROWS = 100_000
 
+# Per-item tables with a few narrow columns: a million rows is tens of MB.
+ITEM_TABLE_ROWS = 1_000_000
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
@@ -16,3 +31,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def frozen_side(df: DataFrame, max_rows: int = ITEM_TABLE_ROWS) -> DataFrame:
+    """Materialise ``df`` and hint a broadcast if it has at most ``max_rows`` rows."""
+    checkpoint_root(df.sparkSession)
+    frozen = df.checkpoint(eager=True)
+    if frozen.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(frozen)
+    return frozen

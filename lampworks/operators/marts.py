@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampworks.functions.clears import PASS_CLEAR
+from lampworks.functions.sizing import frozen_side
 
 KEY = ["item_type", "item_id"]
 
@@ -108,7 +109,7 @@ def unplayed_items(items: DataFrame, landed: DataFrame, resolved: DataFrame) ->
 
 def player_catalog_progress(levels: DataFrame, best: DataFrame) -> DataFrame:
     """Per (player, catalog, level): listed items played and passed."""
-    lv = levels.select(*KEY, "catalog_name", "level").distinct()
+    lv = frozen_side(levels.select(*KEY, "catalog_name", "level").distinct())
     return best.join(lv, KEY, "inner").groupBy("player_id", "catalog_name", "level").agg(
         F.count(F.lit(1)).cast("long").alias("played"),
         F.count(F.when(F.col("clear") >= PASS_CLEAR, 1)).cast("long").alias("passed"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lampworks.functions import votes
 from lampworks.functions.clears import PASS_CLEAR, clear_from_label, ex_score, floor_half
+from lampworks.functions.sizing import frozen_side
 
 KEY = ["item_type", "item_id"]
 CONFORMED = ["item_type", "item_id", "player_id", "player_name", "clear", "pg", "gr", "minbp",
@@ -149,7 +150,7 @@ def leaderboard_top(best: DataFrame, k: int = 10) -> DataFrame:
 
 def record_score_rates(conformed: DataFrame, voted: DataFrame) -> DataFrame:
     """Score rate of every row against its item's voted note count."""
-    v = voted.select(*KEY, F.col("num_notes").alias("_voted"))
+    v = frozen_side(voted.select(*KEY, F.col("num_notes").alias("_voted")))
     rate = F.when(F.col("_voted") != 0, ex_score() / (F.col("_voted") * 2))
     return conformed.join(v, KEY, "left").select(
         *KEY, "player_id", "clear", rate.cast("double").alias("score_rate"))
@@ -158,8 +159,8 @@ def record_score_rates(conformed: DataFrame, voted: DataFrame) -> DataFrame:
 def best_score_rates(best: DataFrame, voted: DataFrame) -> DataFrame:
     """Per (item, player): best score / (2 * voted notes); pairs whose voted
     count is null or 0 are skipped."""
-    v = voted.where(F.col("num_notes").isNotNull() & (F.col("num_notes") != 0)) \
-        .select(*KEY, F.col("num_notes").alias("_voted"))
+    v = frozen_side(voted.where(F.col("num_notes").isNotNull() & (F.col("num_notes") != 0))
+                    .select(*KEY, F.col("num_notes").alias("_voted")))
     return best.join(v, KEY, "inner").select(
         *KEY, "player_id", (F.col("ex_score") / (F.col("_voted") * 2)).cast("double").alias("rate"))
 
@@ -184,7 +185,7 @@ def item_play_stats(records: DataFrame) -> DataFrame:
 def latest_collection_records(conformed: DataFrame) -> DataFrame:
     """Rows landed on each item's latest collection day (UTC date)."""
     day = F.to_date("landed_at")
-    last = conformed.groupBy(*KEY).agg(F.max(day).alias("_day"))
+    last = frozen_side(conformed.groupBy(*KEY).agg(F.max(day).alias("_day")))
     return (conformed.join(last, KEY, "inner")
             .where(day == F.col("_day"))
             .drop("_day"))

@@ -10,7 +10,7 @@ same plan fragments:
     landed rows (both routes, conformed) -> semi-join listed items -> records
                                                                    -> player names
                                                                    -> note votes -> items
-    records + ladder levels -> grades
+    conformed passes + ladder levels -> grades
 
 With ``publish`` the job writes the refreshed registry snapshot first and
 resolves listings against the written snapshot, then writes each table and
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lampworks import schemas
 from lampworks.operators import catalog, marts, rankings, registry
+from lampworks.functions.sizing import frozen_side
 from lampworks.session import scratch_path
 from lampworks.sources.files import read_written, write_registry_document, write_table
 from lampworks.sources.tables import LandedTables
@@ -136,7 +137,8 @@ class LeaderboardBuild:
 
     @cached_property
     def listed_keys(self) -> DataFrame:
-        return self.levels.select(*KEY).distinct()
+        """Distinct resolved items, frozen and broadcast when within bounds."""
+        return frozen_side(self.levels.select(*KEY).distinct())
 
     # ------------------------------------------------------------ landed rows
 
@@ -159,20 +161,25 @@ class LeaderboardBuild:
 
     @cached_property
     def item_table(self) -> DataFrame:
-        voted = rankings.consensus_note_counts(self.landed)
+        """Survivor items with their voted note count.  Votes of an item only
+        involve its own rows, so they are tallied from all landed rows before
+        any join, and only per-item tables meet."""
+        voted = rankings.consensus_note_counts(self.conformed)
         return marts.attach_note_counts(self.items, voted, how="inner")
 
     @cached_property
     def ladder_levels(self) -> DataFrame:
         ladders = marts.ladder_catalogs(self.tables.catalog_sources)
-        return marts.ladder_levels(self.levels.join(ladders, "catalog_name", "left_semi"))
+        return frozen_side(marts.ladder_levels(self.levels.join(ladders, "catalog_name", "left_semi")))
 
-    def grades_from(self, records: DataFrame) -> DataFrame:
-        return marts.ladder_grades(records, self.ladder_levels)
+    def grades_from(self, rows: DataFrame) -> DataFrame:
+        return marts.ladder_grades(rows, self.ladder_levels)
 
     @cached_property
     def grades(self) -> DataFrame:
-        return self.grades_from(self.records)
+        """Ladder items are listed items, so passes are matched to ladder
+        levels straight from the conformed rows, with no listed-key join."""
+        return self.grades_from(self.conformed)
 
     @cached_property
     def landed_keys(self) -> DataFrame:
@@ -186,9 +193,13 @@ class LeaderboardBuild:
             "item_hash", "item_type", "item_id", F.struct("position").alias("_order"))
 
     def publish_levels(self) -> DataFrame:
+        """Refresh and write the registry, then write the rejects and the
+        level table; later steps read the level table as written."""
         self.use_registry_snapshot(self.publish_registry())
         self._publish(self.rejects, "rejects")
-        return self._publish(self.levels, "level", schemas.LEVEL)
+        levels = self._publish(self.levels, "level", schemas.LEVEL)
+        self.__dict__["levels"] = levels
+        return levels
 
     def publish_all(self) -> dict[str, DataFrame]:
         """Write every table of the job and return them as read back.
@@ -197,7 +208,6 @@ class LeaderboardBuild:
         derived from that copy, so the large input is scanned and joined once.
         """
         out = {"level": self.publish_levels()}
-        self.__dict__["levels"] = out["level"]
         landed = self._publish(self.landed, "landed_rows")
         self.__dict__["landed"] = landed
         out["record"] = self._publish(self.records, "record", schemas.RECORD)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampworks import schemas
+from lampworks.functions.sizing import frozen_side
 from lampworks.operators import marts, rankings
 from lampworks.plans.build import LeaderboardBuild
 
@@ -39,7 +40,7 @@ def publish_level_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _published(spark, data_dir, output_dir, name, schema) -> DataFrame:
     build = LeaderboardBuild(spark, data_dir, output_dir)
-    build.use_registry_snapshot(build.publish_registry())
+    build.publish_levels()
     return build._publish(getattr(build, name), name if name != "item_table" else "item", schema)
 
 
@@ -100,7 +101,7 @@ def ladder_grade(spark: SparkSession, data_dir: str, ladder: str = "SP Ladder 20
     """Highest passed grade per player on one named ladder."""
     build = _plain(spark, data_dir)
     levels = build.resolved_full.where(F.col("catalog_name") == ladder)
-    return marts.ladder_grades(build.conformed, marts.ladder_levels(levels), min_clear) \
+    return marts.ladder_grades(build.conformed, frozen_side(marts.ladder_levels(levels)), min_clear) \
         .select("player_id", "grade")
 
 

@@ -27,7 +27,7 @@ def run_grade_updates(spark: SparkSession, data_dir: str, out: str,
                       stop_after_batches: int | None = None) -> None:
     build = LeaderboardBuild(spark, data_dir, os.path.join(out, "catalog"))
     build.use_registry_snapshot(build.publish_registry())
-    ladders = build.ladder_levels.checkpoint(eager=True)
+    ladders = build.ladder_levels
     rows = conformed_stream(spark, data_dir, keep=(), max_files_per_trigger=max_files_per_trigger)
     grades = marts.ladder_grades(rows, ladders)
     grade_dir = os.path.join(out, "grade")
