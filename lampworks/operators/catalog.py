@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lampworks.functions.blanks import DEFAULT_SENTINELS, clean_item_type, is_blank, null_if_blank
 from lampworks.functions.paths import is_web_location, resolve_location
+from lampworks.functions.positions import with_position
 from lampworks.functions.sizing import broadcast_if_small
 
 DEFAULT_BASE = "/srv/manifest"
@@ -106,10 +107,9 @@ def normalize_catalog(wide: DataFrame) -> DataFrame:
 def select_sources(index: DataFrame, pattern: str) -> DataFrame:
     """Index entries whose url contains ``pattern``, numbered from 0 in index order.
 
-    Indexes list catalogs, so they are bounded small; the numbering window
-    runs on that bounded table only.
+    The numbering is a distributed position, so no single task gathers the
+    index however long it is.
     """
-    chosen = index.where(F.col("url").contains(pattern))
-    return chosen.select(
-        (F.row_number().over(Window.orderBy("entry_pos")) - 1).cast("int").alias("ordinal"),
-        "entry_pos", "url")
+    chosen = index.where(F.col("url").contains(pattern)).select("entry_pos", "url")
+    return with_position(chosen, ["entry_pos"], name="ordinal", start=0).select(
+        F.col("ordinal").cast("int"), "entry_pos", "url")

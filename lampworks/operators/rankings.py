@@ -227,17 +227,30 @@ PAGE_PATH = r"^(.*)/([^/]*)/([^/]*)/([^/]*)$"
 
 def repeated_row_audit(df: DataFrame, route: str) -> DataFrame:
     """One data-quality row for one route's landed table."""
-    cols = df.columns
-    exact = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    rows_stats = exact.agg(F.sum("_n").cast("long").alias("total_rows"),
-                           F.count(F.lit(1)).cast("long").alias("distinct_rows"))
-    multi = (df.groupBy(*KEY, "player_id").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > 1).agg(F.count(F.lit(1)).cast("long").alias("multi_player_items")))
-    prefixes = (df.groupBy("file_name", *KEY).agg(F.count(F.lit(1)).alias("_n"))
-                .select(*KEY, F.regexp_extract("file_name", r"^(.*)/[^/]*/[^/]*/[^/]*$", 1).alias("_p"))
-                .groupBy(*KEY).agg(F.countDistinct("_p").alias("_np"))
-                .where(F.col("_np") >= 2).agg(F.count(F.lit(1)).cast("long").alias("recollected_items")))
-    return rows_stats.crossJoin(multi).crossJoin(prefixes).select(
+    # Each measure is a grouped count; the three one-row results are stacked
+    # as (measure, value) rows and folded into one row by a global aggregate.
+    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    measures = [
+        exact.select(F.lit("total_rows").alias("m"), F.col("_n").alias("v")),
+        exact.select(F.lit("distinct_rows").alias("m"), F.lit(1).cast("long").alias("v")),
+        df.groupBy(*KEY, "player_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+          .select(F.lit("multi_player_items").alias("m"), F.lit(1).cast("long").alias("v")),
+        df.groupBy("file_name", *KEY).agg(F.count(F.lit(1)).alias("_n"))
+          .select(*KEY, F.regexp_extract("file_name", r"^(.*)/[^/]*/[^/]*/[^/]*$", 1).alias("_p"))
+          .groupBy(*KEY).agg(F.countDistinct("_p").alias("_np")).where(F.col("_np") >= 2)
+          .select(F.lit("recollected_items").alias("m"), F.lit(1).cast("long").alias("v")),
+    ]
+    stacked = measures[0]
+    for m in measures[1:]:
+        stacked = stacked.unionByName(m)
+
+    def total(name):
+        return F.coalesce(F.sum(F.when(F.col("m") == name, F.col("v"))), F.lit(0)).cast("long")
+
+    return stacked.agg(total("total_rows").alias("total_rows"),
+                       total("distinct_rows").alias("distinct_rows"),
+                       total("multi_player_items").alias("multi_player_items"),
+                       total("recollected_items").alias("recollected_items")).select(
         F.lit(route).alias("route"), "total_rows", "distinct_rows",
         (F.col("total_rows") - F.col("distinct_rows")).alias("exact_repeats"),
         "multi_player_items", "recollected_items")
@@ -262,3 +275,33 @@ def landing_file_audit(rows: DataFrame, detail_rows: DataFrame) -> DataFrame:
     ).select("file_name", path_type.alias("item_type"), path_id.alias("item_id"),
              page.alias("page"),
              "rows", "landed_at", "mismatched")
+
+
+# ---------------------------------------------------------------- raw pages
+
+# Columns of a landed leaderboard page and their names in the row layout.
+PAGE_COLUMNS = {"id": "player_id", "name": "player_name", "clear": "clear", "pg": "pg", "gr": "gr",
+                "minbp": "minbp", "notes": "num_notes"}
+DETAIL_PAGE_COLUMNS = {"id": "player_id", "name": "player_name", "clear": "clear_label", "pg": "pg",
+                       "gr": "gr", "minbp": "minbp", "max_score": "max_score"}
+
+
+def normalize_ranking_page(pages: DataFrame, detail: bool = False) -> DataFrame:
+    """Landed page rows (text columns plus ``file_name`` and ``landed_at``) in
+    the landed-table layout: page columns renamed and typed, and every row
+    tagged with the item its path names (``.../<type>/<id>/page-<n>.csv``)."""
+    mapping = DETAIL_PAGE_COLUMNS if detail else PAGE_COLUMNS
+    types = {"player_id": "long", "clear": "int", "pg": "long", "gr": "long", "minbp": "long",
+             "num_notes": "long", "max_score": "long", "player_name": "string", "clear_label": "string"}
+
+    def col(src, dst):
+        if src not in pages.columns:
+            return F.lit(None).cast(types[dst]).alias(dst)
+        return F.col(f"`{src}`").try_cast(types[dst]).alias(dst)
+
+    return pages.select(
+        "file_name",
+        F.regexp_extract("file_name", PAGE_PATH, 2).alias("item_type"),
+        F.regexp_extract("file_name", PAGE_PATH, 3).alias("item_id"),
+        *[col(s, d) for s, d in mapping.items()],
+        "landed_at")

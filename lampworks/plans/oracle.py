@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Oracle SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<job>.sql`` file beside the job modules is a query over the landed
 tables registered as views under their own names.

@@ -164,3 +164,32 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None = N
             reader = reader.schema(schema)
         return reader.load(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- landed pages
+
+def read_ranking_pages(spark: SparkSession, path: str, detail: bool = False,
+                       relative_to: str | None = None) -> DataFrame:
+    """Landed leaderboard page files (CSV, one per page) as landed-table rows.
+
+    ``path`` is a folder or glob of ``<type>/<id>/page-<n>.csv`` files.  A
+    file's name (relative to ``relative_to`` when given) and modification
+    time become ``file_name`` and ``landed_at``.  Pages have no multi-line
+    values, so large files are split across tasks.
+    """
+    from lampworks.operators.rankings import normalize_ranking_page
+
+    raw = (spark.read.format("csv").option("header", "true").option("mode", "PERMISSIVE")
+           .option("recursiveFileLookup", "true").load(path))
+    name = F.col("_metadata.file_path")
+    if relative_to:
+        prefix = relative_to.rstrip("/") + "/"
+        name = F.regexp_replace(name, "^(file:)?" + _regex_escape(prefix), "")
+    pages = raw.select("*", name.alias("file_name"),
+                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
+    return normalize_ranking_page(pages, detail)
+
+
+def _regex_escape(text: str) -> str:
+    import re
+    return re.escape(text)

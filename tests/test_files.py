@@ -62,3 +62,26 @@ def test_registry_document_empty_and_malformed(spark, scratch):
     assert files.read_registry_document(spark, empty_file).count() == 0
     with pytest.raises(Exception):
         files.read_registry_document(spark, broken).collect()
+
+
+def test_ranking_pages_are_keyed_by_path(spark, scratch):
+    from lampworks.operators import rankings
+    root = os.path.join(scratch, "landing")
+    page_dir = os.path.join(root, "hash", "2020-01-01", "bms", "4242")
+    detail_dir = os.path.join(root, "detail", "2020-01-02", "course", "7")
+    os.makedirs(page_dir)
+    os.makedirs(detail_dir)
+    # Made-up leaderboard pages.
+    _write(os.path.join(page_dir, "page-000000.csv"),
+           "id,name,clear,pg,gr,minbp,notes\n1,NA,3,100,20,5,500\n2,007,5,200,10,,500\n")
+    _write(os.path.join(detail_dir, "page-000001.csv"),
+           "id,name,clear,pg,gr,minbp,max_score\n3, padded ,HARD,50,5,9,1001\n")
+    rows = files.read_ranking_pages(spark, os.path.join(root, "hash"), relative_to=root)
+    detail = files.read_ranking_pages(spark, os.path.join(root, "detail"), detail=True, relative_to=root)
+    got = sorted((r.file_name, r.item_type, r.item_id, r.player_id, r.player_name, r.clear, r.minbp, r.num_notes)
+                 for r in rankings.conform_rankings(rows, detail, keep=["file_name"]).collect())
+    assert got == [
+        ("detail/2020-01-02/course/7/page-000001.csv", "course", "7", 3, " padded ", 4, 9, 500),
+        ("hash/2020-01-01/bms/4242/page-000000.csv", "bms", "4242", 1, "NA", 3, 5, 500),
+        ("hash/2020-01-01/bms/4242/page-000000.csv", "bms", "4242", 2, "007", 5, None, 500),
+    ]

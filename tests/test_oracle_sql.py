@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, on the
+"""Every job with oracle SQL returns exactly what the SQL states, on the
 small tables and on the tables with nulls and repeated rows and keys."""
 
 import os
@@ -20,7 +20,7 @@ def _dirs(root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, name):
+def test_job_matches_oracle_sql(spark, data_root, name):
     for data_dir in _dirs(data_root):
         got = compare.spark_rows(compare.job(name)(spark, data_dir))
         want = compare.duck_rows(oracle.load(name), data_dir)
