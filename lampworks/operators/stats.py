@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampworks.functions.positions import with_position
+from lampworks.functions.sizing import frozen_side
 
 KEY = ["item_type", "item_id"]
 
@@ -20,9 +21,9 @@ def exact_median(rates: DataFrame, value: str = "rate", tie: str = "player_id")
     """Per item: count, median (mean of the two middle values for even
     counts), min and max of ``value``."""
     numbered = with_position(rates.select(*KEY, tie, value), [*KEY, value, tie], name="_pos")
-    per_item = numbered.groupBy(*KEY).agg(
+    per_item = frozen_side(numbered.groupBy(*KEY).agg(
         F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("players"),
-        F.min(value).alias("min_rate"), F.max(value).alias("max_rate"))
+        F.min(value).alias("min_rate"), F.max(value).alias("max_rate")))
     lo = F.col("_start") + F.floor((F.col("players") - 1) / 2)
     hi = F.col("_start") + F.floor(F.col("players") / 2)
     middle = numbered.join(per_item.select(*KEY, "_start", "players"), KEY, "inner") \

@@ -54,9 +54,16 @@ class LeaderboardBuild:
     def _path(self, name: str) -> str:
         return os.path.join(self.output_dir, name)
 
-    def _publish(self, df: DataFrame, name: str, schema=None) -> DataFrame:
-        write_table(df, self._path(name), self.fmt)
-        return read_written(self.spark, self._path(name), schema, self.fmt)
+    def _publish(self, df: DataFrame, name: str, schema=None, fmt: str | None = None) -> DataFrame:
+        """Write a table in the output format (``fmt`` overrides it: the
+        registry snapshot and intermediate tables are always Parquet) and
+        return it as written."""
+        fmt = fmt or self.fmt
+        write_table(df, self._path(name), fmt)
+        return read_written(self.spark, self._path(name), schema, fmt)
+
+    def _written(self, name: str, schema=None, fmt: str | None = None) -> DataFrame:
+        return read_written(self.spark, self._path(name), schema, fmt or self.fmt)
 
     # ------------------------------------------------------------ catalogs
 
@@ -90,8 +97,8 @@ class LeaderboardBuild:
     def publish_registry(self) -> DataFrame:
         """Write the refreshed registry as a new snapshot (never over the input)
         plus the misses table, and return the snapshot."""
-        snapshot = self._publish(registry.numbered(self.refreshed_registry), "registry")
-        self._publish(self.registry_misses, "registry_misses")
+        snapshot = self._publish(registry.numbered(self.refreshed_registry), "registry", fmt="parquet")
+        self._publish(self.registry_misses, "registry_misses", schemas.MISSES)
         return snapshot
 
     def publish_registry_document(self, snapshot: DataFrame) -> None:
@@ -196,7 +203,7 @@ class LeaderboardBuild:
         """Refresh and write the registry, then write the rejects and the
         level table; later steps read the level table as written."""
         self.use_registry_snapshot(self.publish_registry())
-        self._publish(self.rejects, "rejects")
+        self._publish(self.rejects, "rejects", schemas.REJECTS)
         levels = self._publish(self.levels, "level", schemas.LEVEL)
         self.__dict__["levels"] = levels
         return levels
@@ -208,13 +215,13 @@ class LeaderboardBuild:
         derived from that copy, so the large input is scanned and joined once.
         """
         out = {"level": self.publish_levels()}
-        landed = self._publish(self.landed, "landed_rows")
+        landed = self._publish(self.landed, "landed_rows", fmt="parquet")
         self.__dict__["landed"] = landed
         out["record"] = self._publish(self.records, "record", schemas.RECORD)
         out["player"] = self._publish(self.players, "player", schemas.PLAYER)
         out["item"] = self._publish(self.item_table, "item", schemas.ITEM)
         out["grade"] = self._publish(self.grades_from(landed), "grade", schemas.GRADE)
-        out["registry"] = read_written(self.spark, self._path("registry"))
-        out["rejects"] = read_written(self.spark, self._path("rejects"))
-        out["registry_misses"] = read_written(self.spark, self._path("registry_misses"))
+        out["registry"] = self._written("registry", fmt="parquet")
+        out["rejects"] = self._written("rejects", schemas.REJECTS)
+        out["registry_misses"] = self._written("registry_misses", schemas.MISSES)
         return out

@@ -53,3 +53,6 @@ PLAYER = struct(("player_id", L), ("name", S))
 RECORD = struct(("item_type", S), ("item_id", S), ("player_id", L), ("clear", I),
                 ("pg", L), ("gr", L), ("minbp", L))
 GRADE = struct(("player_id", L), ("ladder_name", S), ("grade", I))
+REJECTS = struct(("listing_pos", L), ("catalog_name", S), ("item_type", S), ("item_id", S),
+                 ("item_hash", S), ("reason", S))
+MISSES = struct(("item_hash", S),)

@@ -85,3 +85,21 @@ def test_ranking_pages_are_keyed_by_path(spark, scratch):
         ("hash/2020-01-01/bms/4242/page-000000.csv", "bms", "4242", 1, "NA", 3, 5, 500),
         ("hash/2020-01-01/bms/4242/page-000000.csv", "bms", "4242", 2, "007", 5, None, 500),
     ]
+
+
+def test_dataset_tables_equal_in_csv_and_parquet(spark, small_dir, scratch):
+    from lampworks import schemas
+    from lampworks.plans import dataset
+    outs = {}
+    for fmt in ("csv", "parquet"):
+        out = os.path.join(scratch, fmt)
+        dataset.build_dataset(spark, small_dir, output_dir=out, fmt=fmt, registry_document=True)
+        outs[fmt] = out
+    for name, schema in (("level", schemas.LEVEL), ("item", schemas.ITEM), ("player", schemas.PLAYER),
+                         ("record", schemas.RECORD), ("grade", schemas.GRADE)):
+        a = files.read_written(spark, os.path.join(outs["csv"], name), schema, "csv")
+        b = files.read_written(spark, os.path.join(outs["parquet"], name))
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr), name
+    doc = registry.read_registry(files.read_registry_document(spark, os.path.join(outs["csv"], "registry_json")))
+    snap = spark.read.parquet(os.path.join(outs["csv"], "registry"))
+    assert sorted(map(tuple, doc.collect())) == sorted(map(tuple, snap.collect()))
