@@ -145,11 +145,17 @@ def write_registry_document(registry: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- published tables
 
+# Published CSV marks null as \N and the empty string as "", so both survive
+# a write and a read.
+CSV_NULL = "\\N"
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one published table (Parquet by default, or CSV with a header)."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", "true").option("escape", '"') \
+        writer.option("header", "true").option("escape", '"').option("nullValue", CSV_NULL) \
+            .option("emptyValue", '""') \
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
             .csv(path)
     else:
@@ -158,8 +164,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None,
                  fmt: str = "parquet") -> DataFrame:
+    """Read a table written by ``write_table``."""
     if fmt == "csv":
-        reader = _csv_reader(spark)
+        reader = _csv_reader(spark).option("nullValue", CSV_NULL)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(path)
