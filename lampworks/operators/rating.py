@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampworks.functions.clears import PASS_CLEAR
+from lampworks.functions.sizing import ITEM_TABLE_ROWS, broadcast_if_small
 
 KEY = ["item_type", "item_id"]
 
@@ -66,7 +67,11 @@ def fit_rasch(outcomes: DataFrame, iterations: int = 12, prior: float = 0.1,
 
     for _ in range(iterations):
         skills = params.where(F.col("player_id").isNotNull()).select("player_id", F.col("theta").alias("skill"))
-        diffs = params.where(F.col("item_id").isNotNull()).select(*KEY, F.col("theta").alias("difficulty"))
+        # Items are few next to pairs; broadcasting them (behind a row bound)
+        # keeps a hot item's pairs where they are instead of in one task.
+        diffs = broadcast_if_small(
+            params.where(F.col("item_id").isNotNull()).select(*KEY, F.col("theta").alias("difficulty")),
+            ITEM_TABLE_ROWS)
         scored = (outcomes.join(skills, "player_id").join(diffs, KEY)
                   .withColumn("_p", _sigmoid(F.col("skill") - F.col("difficulty"))))
         item_step = scored.groupBy(*KEY).agg(newton_step("difficulty", -1.0).alias("theta")) \

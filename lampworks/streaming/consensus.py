@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from lampworks.functions import votes
 from lampworks.session import scratch_path
 from lampworks.streaming import snapshots
-from lampworks.streaming.sources import conformed_stream, run_stream
+from lampworks.streaming.sources import DEFAULT_FILES_PER_TRIGGER, conformed_stream, run_stream
 
 KEY = ["item_type", "item_id"]
 TALLY_SCHEMA = T.StructType([T.StructField("item_type", T.StringType()),
@@ -30,7 +30,7 @@ RESULT_SCHEMA = T.StructType([T.StructField("item_type", T.StringType()),
 
 
 def run_note_consensus(spark: SparkSession, data_dir: str, out: str,
-                       max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                        stop_after_batches: int | None = None) -> None:
     tally_dir, result_dir = os.path.join(out, "tally"), os.path.join(out, "consensus")
     rows = conformed_stream(spark, data_dir, keep=(), max_files_per_trigger=max_files_per_trigger)

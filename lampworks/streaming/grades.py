@@ -17,13 +17,13 @@ from lampworks.operators import marts
 from lampworks.plans.build import LeaderboardBuild
 from lampworks.session import scratch_path
 from lampworks.streaming import snapshots
-from lampworks.streaming.sources import conformed_stream, run_stream
+from lampworks.streaming.sources import DEFAULT_FILES_PER_TRIGGER, conformed_stream, run_stream
 
 GRADE_KEY = ["player_id", "ladder_name"]
 
 
 def run_grade_updates(spark: SparkSession, data_dir: str, out: str,
-                      max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                       stop_after_batches: int | None = None) -> None:
     build = LeaderboardBuild(spark, data_dir, os.path.join(out, "catalog"))
     build.use_registry_snapshot(build.publish_registry())

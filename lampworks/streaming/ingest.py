@@ -13,14 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lampworks.session import scratch_path
-from lampworks.streaming.sources import conformed_stream, run_stream
+from lampworks.streaming.sources import DEFAULT_FILES_PER_TRIGGER, conformed_stream, run_stream
 
 COLUMNS = ["file_name", "item_type", "item_id", "player_id", "player_name", "clear", "pg", "gr",
            "minbp", "num_notes", "landed_at"]
 
 
 def run_ingest(spark: SparkSession, data_dir: str, table_dir: str, checkpoint_dir: str,
-               max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
+               max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+               stop_after_batches: int | None = None) -> None:
     """Process landed files not taken yet and append their rows to ``table_dir``."""
     rows = conformed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger).select(*COLUMNS)
     writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)

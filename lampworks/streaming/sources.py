@@ -24,8 +24,13 @@ def stream_location(path: str) -> str:
     return path
 
 
+# A backlog of landed files is taken in micro-batches of at most this many
+# files, so a restart after a long stop does not become one huge batch.
+DEFAULT_FILES_PER_TRIGGER = 10_000
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -33,7 +38,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def conformed_stream(spark: SparkSession, data_dir: str, keep=("file_name", "landed_at"),
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Both routes' landed rows as one stream of conformed rows."""
     rows = read_stream(spark, data_dir, "ranking_rows", max_files_per_trigger)
     detail = read_stream(spark, data_dir, "ranking_detail_rows", max_files_per_trigger)
