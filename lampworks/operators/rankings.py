@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampworks.functions import votes
-from lampworks.functions.clears import PASS_CLEAR, clear_from_label, ex_score, floor_half
+from lampworks.functions.clears import CLEAR_LABELS, PASS_CLEAR, clear_from_label, ex_score, floor_half
 from lampworks.functions.sizing import frozen_side
 
 KEY = ["item_type", "item_id"]
@@ -26,19 +26,21 @@ ROUTE_HASH, ROUTE_DETAIL = "hash", "detail"
 
 
 def conform_rankings(rows: DataFrame, detail_rows: DataFrame,
-                     keep: Sequence[str] = (), route: bool = False) -> DataFrame:
+                     keep: Sequence[str] = (), route: bool = False,
+                     labels: Sequence[str] = CLEAR_LABELS) -> DataFrame:
     """Both fetch routes in one layout with a 1..5 clear and a note count.
 
     The by-id route reports a clear label and twice the note count; the label
     becomes its ordinal clamped to 1..5 and the count is halved, rounding
-    down.  ``keep`` carries extra columns (file_name, landed_at) and ``route``
-    adds which route each row came from.
+    down.  ``labels`` lists the by-id route's labels in ordinal order.
+    ``keep`` carries extra columns (file_name, landed_at) and ``route`` adds
+    which route each row came from.
     """
     extra = [F.col(c) for c in keep]
     a = rows.select(*CONFORMED, *extra)
     b = detail_rows.select(
         "item_type", "item_id", "player_id", "player_name",
-        clear_from_label("clear_label").alias("clear"), "pg", "gr", "minbp",
+        clear_from_label("clear_label", tuple(labels)).alias("clear"), "pg", "gr", "minbp",
         floor_half("max_score").alias("num_notes"), *extra)
     if route:
         a = a.withColumn("route", F.lit(ROUTE_HASH))

@@ -39,8 +39,9 @@ class LeaderboardBuild:
     """All tables of one aggregation run over the landed tables in ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", sort_export: bool = False):
         self.spark = spark
+        self.sort_export = sort_export
         self.tables = LandedTables(spark, data_dir)
         self._output_dir = output_dir
         self.fmt = fmt
@@ -57,8 +58,11 @@ class LeaderboardBuild:
     def _publish(self, df: DataFrame, name: str, schema=None, fmt: str | None = None) -> DataFrame:
         """Write a table in the output format (``fmt`` overrides it: the
         registry snapshot and intermediate tables are always Parquet) and
-        return it as written."""
+        return it as written.  With ``sort_export`` published tables keyed
+        by item are written in key order (a distributed range sort)."""
         fmt = fmt or self.fmt
+        if self.sort_export and name in ("level", "item", "record") and fmt == self.fmt:
+            df = df.orderBy(*KEY)
         write_table(df, self._path(name), fmt)
         return read_written(self.spark, self._path(name), schema, fmt)
 

@@ -19,16 +19,18 @@ KEY = ["item_type", "item_id"]
 
 
 def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                  fmt: str = "parquet", registry_document: bool = False) -> DataFrame:
+                  fmt: str = "parquet", registry_document: bool = False,
+                  sort_export: bool = False) -> DataFrame:
     """The whole aggregation: writes the level, item, player, record and grade
     tables, the refreshed registry, its misses and the listing rejects, and
     returns one row per written table with its path and row count.
 
     ``fmt='csv'`` writes the tables as CSV with headers; ``registry_document``
     also writes the refreshed registry as one JSON object (for small
-    registries shared as a file).
+    registries shared as a file); ``sort_export`` writes the level, item and
+    record tables in (item_type, item_id) text order.
     """
-    build = LeaderboardBuild(spark, data_dir, output_dir, fmt)
+    build = LeaderboardBuild(spark, data_dir, output_dir, fmt, sort_export)
     tables = build.publish_all()
     if registry_document:
         build.publish_registry_document(tables["registry"])

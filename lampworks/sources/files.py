@@ -200,3 +200,54 @@ def read_ranking_pages(spark: SparkSession, path: str, detail: bool = False,
 def _regex_escape(text: str) -> str:
     import re
     return re.escape(text)
+
+
+# ---------------------------------------------------------------- manifest-driven load
+
+def load_manifest_catalogs(spark: SparkSession, manifest_path: str, base: str | None = None,
+                           tolerant: bool = False):
+    """Read a manifest CSV and every local catalog file it names.
+
+    Paths are resolved against ``base`` (default: the manifest's folder);
+    web locations cannot be read from files and are reported, not fetched.
+    Returns ``(sources, listings, status)``: sources as ``catalog_sources``
+    rows, listings tagged with the manifest path of their file (so
+    ``union_catalogs`` applies), and one status row per manifest line.
+    Without ``tolerant`` an unreadable local file fails the job.
+    """
+    import os
+    from lampworks.operators.catalog import resolve_sources
+
+    sources = read_manifest(spark, manifest_path)
+    folder = base or os.path.dirname(os.path.abspath(manifest_path))
+    # The manifest lists catalogs, not items: its lines are few by nature.
+    lines = resolve_sources(sources, folder).join(sources.select("source_pos", "path"), "source_pos") \
+        .orderBy("source_pos").collect()
+    frames, status = [], []
+    for line in lines:
+        if line.path is None:
+            status.append((line.source_pos, line.path, "no_path"))
+            continue
+        if line.is_url:
+            status.append((line.source_pos, line.path, "remote"))
+            continue
+        try:
+            df = read_catalog_file(spark, line.resolved_path, key=line.path).withColumn(
+                "listing_pos", F.lit(line.source_pos).cast("long") * F.lit(1 << 40) + F.col("listing_pos"))
+            if tolerant:
+                df = df.checkpoint(eager=True)
+            frames.append(df)
+            status.append((line.source_pos, line.path, "loaded"))
+        except Exception as exc:  # reported in the status table when tolerant
+            if not tolerant:
+                raise
+            text = str(exc)
+            kind = "missing" if ("PATH_NOT_FOUND" in text or "does not exist" in text) else "malformed"
+            status.append((line.source_pos, line.path, kind))
+    schema = T.StructType([T.StructField("source_pos", T.IntegerType()),
+                           T.StructField("path", T.StringType()),
+                           T.StructField("status", T.StringType())])
+    listings = spark.createDataFrame([], schemas.CATALOG_LISTINGS)
+    for f in frames:
+        listings = listings.unionByName(f.select(*[c.name for c in schemas.CATALOG_LISTINGS.fields]))
+    return sources, listings, spark.createDataFrame(status, schema)

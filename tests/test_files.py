@@ -1,3 +1,4 @@
+import csv
 import os
 
 import pytest
@@ -93,7 +94,8 @@ def test_dataset_tables_equal_in_csv_and_parquet(spark, small_dir, scratch):
     outs = {}
     for fmt in ("csv", "parquet"):
         out = os.path.join(scratch, fmt)
-        dataset.build_dataset(spark, small_dir, output_dir=out, fmt=fmt, registry_document=True)
+        dataset.build_dataset(spark, small_dir, output_dir=out, fmt=fmt, registry_document=True,
+                              sort_export=(fmt == "csv"))
         outs[fmt] = out
     for name, schema in (("level", schemas.LEVEL), ("item", schemas.ITEM), ("player", schemas.PLAYER),
                          ("record", schemas.RECORD), ("grade", schemas.GRADE)):
@@ -103,3 +105,30 @@ def test_dataset_tables_equal_in_csv_and_parquet(spark, small_dir, scratch):
     doc = registry.read_registry(files.read_registry_document(spark, os.path.join(outs["csv"], "registry_json")))
     snap = spark.read.parquet(os.path.join(outs["csv"], "registry"))
     assert sorted(map(tuple, doc.collect())) == sorted(map(tuple, snap.collect()))
+
+
+def test_manifest_drives_catalog_loading(spark, scratch):
+    from lampworks.operators import catalog
+    os.makedirs(os.path.join(scratch, "lists"))
+    _write(os.path.join(scratch, "lists", "a.csv"), "type,lr2_id,lr2_hash,level,title\nbms,1,h1,1,A\nBMS,2,,2,B\n")
+    _write(os.path.join(scratch, "b.csv"), "type,lr2_id,lr2_hash,level,title\ncourse,3,h3,9,C\n")
+    _write(os.path.join(scratch, "manifest.csv"),
+           "name,path,is_dan\nFirst,./lists/a.csv,0\nWeb,https://x.example/t.html,0\n"
+           "Ladder,lists/../b.csv,1\nGone,./nope.csv,0\n")
+    with pytest.raises(Exception):
+        files.load_manifest_catalogs(spark, os.path.join(scratch, "manifest.csv"))[1].collect()
+    sources, listings, status = files.load_manifest_catalogs(spark, os.path.join(scratch, "manifest.csv"),
+                                                             tolerant=True)
+    assert {r.source_pos: r.status for r in status.collect()} == {0: "loaded", 1: "remote", 2: "loaded",
+                                                                   3: "missing"}
+    kept = catalog.union_catalogs(sources, listings).collect()
+    assert sorted(((r.catalog_name, r.item_type, r.item_id) for r in kept), key=repr) == sorted([
+        ("First", None, "2"), ("First", "bms", "1"), ("Ladder", "course", "3")], key=repr)
+    assert [r.is_ladder for r in sources.orderBy("source_pos").collect()] == [False, False, True, False]
+    # The sorted export lists items in key order, file by file.
+    import glob
+    keys = []
+    for part in sorted(glob.glob(os.path.join(outs["csv"], "item", "part-*.csv"))):
+        with open(part, encoding="utf-8", newline="") as fh:
+            keys += [tuple(row[:2]) for row in list(csv.reader(fh))[1:]]
+    assert keys == sorted(keys)
