@@ -27,8 +27,6 @@ from lampworks.operators.catalog import normalize_catalog
 
 KEY = ["item_type", "item_id"]
 REGISTRY_COLUMNS = ["item_hash", "item_type", "item_id", "position"]
-RESOLVED_COLUMNS = ["source_pos", "listing_pos", "catalog_name", "item_type", "item_id",
-                    "item_hash", "level", "title"]
 
 
 # ---------------------------------------------------------------- registry state

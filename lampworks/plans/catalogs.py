@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lampworks.operators import catalog, registry
 from lampworks.sources.tables import LandedTables
 
-LISTING_OUT = ["listing_pos", "catalog_name", "item_type", "item_id", "item_hash", "level", "title"]
-
-
 def resolve_sources(spark: SparkSession, data_dir: str, base: str = catalog.DEFAULT_BASE) -> DataFrame:
     """Manifest locations made absolute: web addresses kept, paths joined to
     ``base`` and normalised."""
