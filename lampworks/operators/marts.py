@@ -168,3 +168,39 @@ def approx_players_per_catalog(levels: DataFrame, records: DataFrame, lg_config_
     return per_item.join(cats, KEY, "inner").groupBy("catalog_name").agg(
         F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("long").alias("players_est"),
         F.sum("_records").cast("long").alias("records"))
+
+
+# ---------------------------------------------------------------- coverage and activity
+
+def resolution_summary(kept: DataFrame, values: DataFrame) -> DataFrame:
+    """Per catalog: kept listings, those with a hash, those whose hash the
+    registry knows, those resolved to a type and id, and the rejects."""
+    from lampworks.operators.registry import resolve_ids
+    reg = values.select("item_hash", F.lit(True).alias("_registered"))
+    keyed = kept.where(F.col("item_hash").isNotNull()).join(reg, "item_hash", "left")
+    keyless = kept.where(F.col("item_hash").isNull()).withColumn("_registered", F.lit(None).cast("boolean"))
+    resolved = resolve_ids(keyed.unionByName(keyless), values)
+    ok = F.col("item_type").isNotNull() & F.col("item_id").isNotNull()
+    return resolved.groupBy("catalog_name").agg(
+        F.count(F.lit(1)).cast("long").alias("listings"),
+        F.count("item_hash").cast("long").alias("with_hash"),
+        F.count("_registered").cast("long").alias("registered"),
+        F.count(F.when(ok, 1)).cast("long").alias("resolved"),
+        F.count(F.when(~ok, 1)).cast("long").alias("rejected"),
+    ).withColumn("resolved_share", (F.col("resolved") / F.col("listings")).cast("double"))
+
+
+def player_activity(conformed: DataFrame) -> DataFrame:
+    """Per player: landed rows, distinct items, passing rows, and the first
+    and last landing.  Needs ``landed_at``; rows are pre-counted per
+    (player, item) so the per-player step sees one row per item."""
+    per_item = conformed.groupBy("player_id", "item_type", "item_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("clear") >= PASS_CLEAR, 1)).alias("_p"),
+        F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"))
+    return per_item.groupBy("player_id").agg(
+        F.sum("_n").cast("long").alias("records"),
+        F.count(F.lit(1)).cast("long").alias("items"),
+        F.sum("_p").cast("long").alias("passes"),
+        F.min("_first").alias("first_landed"),
+        F.max("_last").alias("last_landed"))

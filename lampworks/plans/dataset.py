@@ -147,3 +147,17 @@ def approx_players_per_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct players and exact records per catalog."""
     build = LeaderboardBuild(spark, data_dir)
     return marts.approx_players_per_catalog(build.levels, build.records)
+
+
+def catalog_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog: how many listings carry a hash, are known to the
+    refreshed registry, resolve to an item, or are rejected."""
+    build = LeaderboardBuild(spark, data_dir)
+    return marts.resolution_summary(build.kept, build.refreshed_registry)
+
+
+def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: landed rows, items, passes, first and last landing."""
+    t = LeaderboardBuild(spark, data_dir).tables
+    return marts.player_activity(rankings.conform_rankings(t.ranking_rows, t.ranking_detail_rows,
+                                                           keep=["landed_at"]))
