@@ -6,8 +6,8 @@ simultaneous per-parameter Newton steps with an L2 prior that keeps items
 everybody passes (or nobody does) finite.  Every step is a join of the
 outcome pairs with the current parameters and one grouped aggregation per
 side, so it scales with the number of (player, item) pairs; the parameters
-are checkpointed after each step so the plan does not grow with the number
-of iterations.
+are written to the shared folder after each step so the plan does not grow
+with the number of iterations.
 
 Level model: a linear regression (Spark ML) from an item's clear-status mix
 to the number in its catalog level, with one offset per catalog, used to
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lampworks.functions.clears import PASS_CLEAR
 from lampworks.functions.sizing import ITEM_TABLE_ROWS, broadcast_if_small
+from lampworks.session import scratch_path
 
 KEY = ["item_type", "item_id"]
 
@@ -44,8 +45,8 @@ def fit_rasch(outcomes: DataFrame, iterations: int = 12, prior: float = 0.1,
 
     Each step scores every pair with the current parameters once and takes a
     Newton step for every item and every player from that one scoring
-    (a Jacobi update); both parameter sets are written as one checkpointed
-    table, so a step is one job and lineage never grows.
+    (a Jacobi update); both parameter sets are written as one table in the
+    shared checkpoint folder, so a step is one job and lineage never grows.
     """
     # The pairs are read once per step: freeze them so no step re-derives them.
     outcomes = outcomes.checkpoint(eager=True)
@@ -65,7 +66,8 @@ def fit_rasch(outcomes: DataFrame, iterations: int = 12, prior: float = 0.1,
         step = (g - prior * F.first(theta)) / (h + prior)
         return F.first(theta) + F.greatest(F.lit(-max_step), F.least(F.lit(max_step), step))
 
-    for _ in range(iterations):
+    steps_dir = scratch_path(outcomes.sparkSession, "rating-steps")
+    for step_no in range(iterations):
         skills = params.where(F.col("player_id").isNotNull()).select("player_id", F.col("theta").alias("skill"))
         # Items are few next to pairs; broadcasting them (behind a row bound)
         # keeps a hot item's pairs where they are instead of in one task.
@@ -79,7 +81,11 @@ def fit_rasch(outcomes: DataFrame, iterations: int = 12, prior: float = 0.1,
         player_step = scored.groupBy("player_id").agg(newton_step("skill", 1.0).alias("theta")) \
             .select(F.lit(None).cast("string").alias("item_type"), F.lit(None).cast("string").alias("item_id"),
                     "player_id", "theta")
-        params = item_step.unionByName(player_step).checkpoint(eager=True)
+        # One job per step: the new parameters are written as a table in the
+        # shared folder and read back, which also cuts the lineage.
+        step_path = f"{steps_dir}/step={step_no}"
+        item_step.unionByName(player_step).write.mode("overwrite").parquet(step_path)
+        params = outcomes.sparkSession.read.parquet(step_path)
 
     item_stats = outcomes.groupBy(*KEY).agg(F.count(F.lit(1)).cast("long").alias("players"),
                                              F.avg("passed").alias("pass_rate"))

@@ -24,9 +24,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
-    # Scans split at 256 MB, so a very large table yields fewer, fuller
-    # tasks; shuffle output is coalesced by AQE to its default target size.
+    # Partitions sized for executors with a few GB per core: scans split at
+    # 256 MB and AQE coalesces shuffle output towards 256 MB per task, which
+    # also keeps written tables to few, large files.
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
