@@ -38,10 +38,21 @@ KEY = ["item_type", "item_id"]
 class LeaderboardBuild:
     """All tables of one aggregation run over the landed tables in ``data_dir``."""
 
+    # Results derived from the resolution registry, the level table or the
+    # listed rows; dropped whenever one of those is replaced by a written copy.
+    _DERIVED = ("_split", "levels", "resolved_full", "items", "listed_keys", "landed", "records",
+                "players", "item_table", "ladder_levels", "grades")
+
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                 fmt: str = "parquet", sort_export: bool = False):
+                 fmt: str = "parquet", sort_export: bool = False, landed_registry: bool = False):
+        """``landed_registry`` resolves listings with the registry as landed,
+        without adding lookup answers first."""
         self.spark = spark
         self.sort_export = sort_export
+        self.landed_registry = landed_registry
+        self._snapshot: DataFrame | None = None
+        self._levels_table: DataFrame | None = None
+        self._landed_table: DataFrame | None = None
         self.tables = LandedTables(spark, data_dir)
         self._output_dir = output_dir
         self.fmt = fmt
@@ -113,9 +124,20 @@ class LeaderboardBuild:
     def resolved_ids(self, values: DataFrame) -> DataFrame:
         return registry.resolve_ids(self.kept, values)
 
-    @cached_property
+    @property
     def registry_for_resolution(self) -> DataFrame:
-        return self.refreshed_registry
+        """The written snapshot once published, else the landed or the
+        refreshed registry."""
+        if self._snapshot is not None:
+            return self._snapshot
+        return self.base_registry if self.landed_registry else self.refreshed_registry
+
+    def _drop_derived(self) -> None:
+        for name in self._DERIVED:
+            try:
+                delattr(self, name)
+            except AttributeError:
+                pass
 
     @cached_property
     def _split(self) -> tuple[DataFrame, DataFrame]:
@@ -133,6 +155,8 @@ class LeaderboardBuild:
 
     @cached_property
     def levels(self) -> DataFrame:
+        if self._levels_table is not None:
+            return self._levels_table
         return marts.build_levels(self.resolvable)
 
     @cached_property
@@ -160,6 +184,8 @@ class LeaderboardBuild:
     @cached_property
     def landed(self) -> DataFrame:
         """Conformed rows of listed items (repeats and re-collections kept)."""
+        if self._landed_table is not None:
+            return self._landed_table
         return self.conformed.join(self.listed_keys, KEY, "left_semi")
 
     @cached_property
@@ -200,17 +226,18 @@ class LeaderboardBuild:
 
     def use_registry_snapshot(self, snapshot: DataFrame) -> None:
         """Resolve listings against a written registry snapshot from now on."""
-        self.__dict__["registry_for_resolution"] = snapshot.select(
-            "item_hash", "item_type", "item_id", F.struct("position").alias("_order"))
+        self._snapshot = snapshot.select("item_hash", "item_type", "item_id",
+                                         F.struct("position").alias("_order"))
+        self._drop_derived()
 
     def publish_levels(self) -> DataFrame:
         """Refresh and write the registry, then write the rejects and the
         level table; later steps read the level table as written."""
         self.use_registry_snapshot(self.publish_registry())
         self._publish(self.rejects, "rejects", schemas.REJECTS)
-        levels = self._publish(self.levels, "level", schemas.LEVEL)
-        self.__dict__["levels"] = levels
-        return levels
+        self._levels_table = self._publish(self.levels, "level", schemas.LEVEL)
+        self._drop_derived()
+        return self._levels_table
 
     def publish_all(self) -> dict[str, DataFrame]:
         """Write every table of the job and return them as read back.
@@ -220,7 +247,8 @@ class LeaderboardBuild:
         """
         out = {"level": self.publish_levels()}
         landed = self._publish(self.landed, "landed_rows", fmt="parquet")
-        self.__dict__["landed"] = landed
+        self._landed_table = landed
+        self._drop_derived()
         out["record"] = self._publish(self.records, "record", schemas.RECORD)
         out["player"] = self._publish(self.players, "player", schemas.PLAYER)
         out["item"] = self._publish(self.item_table, "item", schemas.ITEM)

@@ -77,9 +77,7 @@ def publish_grade_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _plain(spark, data_dir) -> LeaderboardBuild:
     """A build resolved with the landed registry as is (no refresh)."""
-    build = LeaderboardBuild(spark, data_dir)
-    build.__dict__["registry_for_resolution"] = build.base_registry
-    return build
+    return LeaderboardBuild(spark, data_dir, landed_registry=True)
 
 
 def build_items(spark: SparkSession, data_dir: str) -> DataFrame:
