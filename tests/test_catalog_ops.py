@@ -55,6 +55,7 @@ def test_blank_sentinels_are_exact(spark):
 
 
 def _sources(spark):
+    # Made-up manifest and catalog rows for the tests below.
     return spark.createDataFrame([
         (0, "Insane", "p0.csv", False), (1, "Normal", "p1.csv", False),
         (2, "Insane", "p2.csv", False), (3, "Ladder", "p3.csv", True),
