@@ -62,20 +62,45 @@ def read_catalog_file(spark: SparkSession, path: str, key: str | None = None,
                       F.monotonically_increasing_id().alias("listing_pos"), *cols)
 
 
+STATUS_SCHEMA = T.StructType([T.StructField("source_pos", T.IntegerType()),
+                             T.StructField("path", T.StringType()),
+                             T.StructField("status", T.StringType())])
+
+
+def _numbered_file(spark: SparkSession, path: str, pos: int, key: str | None = None) -> DataFrame:
+    """One catalog file with ``listing_pos`` placed after every earlier file's."""
+    return read_catalog_file(spark, path, key).withColumn(
+        "listing_pos", F.lit(pos).cast("long") * F.lit(1 << 40) + F.col("listing_pos"))
+
+
+def _read_classified(spark: SparkSession, path: str, pos: int, key: str | None, tolerant: bool):
+    """(rows or None, status) for one catalog file.  Tolerant reads are
+    materialised (checkpoint) so a bad file is found here, not later."""
+    try:
+        df = _numbered_file(spark, path, pos, key)
+        if tolerant:
+            df = df.checkpoint(eager=True)
+        return df, "loaded"
+    except Exception as exc:  # the reason is reported in the status table
+        if not tolerant:
+            raise
+        text = str(exc)
+        return None, ("missing" if ("PATH_NOT_FOUND" in text or "does not exist" in text) else "malformed")
+
+
+def _union_listings(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
+    cols = [c.name for c in schemas.CATALOG_LISTINGS.fields]
+    out = spark.createDataFrame([], schemas.CATALOG_LISTINGS)
+    for f in frames:
+        out = out.unionByName(f.select(*cols))
+    return out
+
+
 def read_catalogs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """All catalog files, unioned by column name; a file that cannot be read
     fails the job.  ``listing_pos`` increases within a file and files come in
     the given order."""
-    frames = []
-    for i, p in enumerate(paths):
-        frames.append(read_catalog_file(spark, p).withColumn(
-            "listing_pos", (F.lit(i).cast("long") * F.lit(1 << 40)) + F.col("listing_pos")))
-    if not frames:
-        return spark.createDataFrame([], schemas.CATALOG_LISTINGS)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(*[c.name for c in schemas.CATALOG_LISTINGS.fields])
+    return _union_listings(spark, [_numbered_file(spark, p, i) for i, p in enumerate(paths)])
 
 
 def read_catalogs_tolerant(spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame, DataFrame]:
@@ -85,28 +110,13 @@ def read_catalogs_tolerant(spark: SparkSession, paths: Iterable[str]) -> tuple[D
     Returns ``(listings, status)`` with one status row per path:
     ``loaded``, ``missing`` or ``malformed``.
     """
-    good, status = [], []
+    frames, status = [], []
     for i, p in enumerate(paths):
-        try:
-            df = read_catalog_file(spark, p).withColumn(
-                "listing_pos", (F.lit(i).cast("long") * F.lit(1 << 40)) + F.col("listing_pos"))
-            df = df.checkpoint(eager=True)
-            good.append(df)
-            status.append((i, p, "loaded"))
-        except Exception as exc:  # the reason is reported in the status table
-            text = str(exc)
-            kind = "missing" if ("PATH_NOT_FOUND" in text or "does not exist" in text) else "malformed"
-            status.append((i, p, kind))
-    schema = T.StructType([T.StructField("source_pos", T.IntegerType()),
-                           T.StructField("path", T.StringType()),
-                           T.StructField("status", T.StringType())])
-    status_df = spark.createDataFrame(status, schema)
-    if not good:
-        return spark.createDataFrame([], schemas.CATALOG_LISTINGS), status_df
-    out = good[0]
-    for f in good[1:]:
-        out = out.unionByName(f)
-    return out.select(*[c.name for c in schemas.CATALOG_LISTINGS.fields]), status_df
+        df, state = _read_classified(spark, p, i, None, tolerant=True)
+        if df is not None:
+            frames.append(df)
+        status.append((i, p, state))
+    return _union_listings(spark, frames), spark.createDataFrame(status, STATUS_SCHEMA)
 
 
 # ---------------------------------------------------------------- registry document
@@ -231,23 +241,8 @@ def load_manifest_catalogs(spark: SparkSession, manifest_path: str, base: str |
         if line.is_url:
             status.append((line.source_pos, line.path, "remote"))
             continue
-        try:
-            df = read_catalog_file(spark, line.resolved_path, key=line.path).withColumn(
-                "listing_pos", F.lit(line.source_pos).cast("long") * F.lit(1 << 40) + F.col("listing_pos"))
-            if tolerant:
-                df = df.checkpoint(eager=True)
+        df, state = _read_classified(spark, line.resolved_path, line.source_pos, line.path, tolerant)
+        if df is not None:
             frames.append(df)
-            status.append((line.source_pos, line.path, "loaded"))
-        except Exception as exc:  # reported in the status table when tolerant
-            if not tolerant:
-                raise
-            text = str(exc)
-            kind = "missing" if ("PATH_NOT_FOUND" in text or "does not exist" in text) else "malformed"
-            status.append((line.source_pos, line.path, kind))
-    schema = T.StructType([T.StructField("source_pos", T.IntegerType()),
-                           T.StructField("path", T.StringType()),
-                           T.StructField("status", T.StringType())])
-    listings = spark.createDataFrame([], schemas.CATALOG_LISTINGS)
-    for f in frames:
-        listings = listings.unionByName(f.select(*[c.name for c in schemas.CATALOG_LISTINGS.fields]))
-    return sources, listings, spark.createDataFrame(status, schema)
+        status.append((line.source_pos, line.path, state))
+    return sources, _union_listings(spark, frames), spark.createDataFrame(status, STATUS_SCHEMA)
