@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lampworks.llm.storage import read_landed, small_side, written
+from lampworks.llm.storage import read_landed, short_batches, small_side, written
 
 FINGERPRINT_BITS = 48
 _CHUNK_BITS = 20  # rows in a chunk, and chunks in a task
@@ -113,6 +113,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     equal to each other.  ``owners`` is the number of fingerprint ranges, by
     default the session's number of shuffle partitions.
     """
+    short_batches(docs)
     spark = docs.sparkSession
     owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
     digest = F.sha2(squeezed(docs[text_col]), 256)

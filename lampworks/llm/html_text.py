@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lampworks.llm.storage import read_landed, small_side, written
+from lampworks.llm.storage import read_landed, short_batches, small_side, written
 
 # Comments, raw-text elements and tags, in the order in which they must be tried.
 _MARKUP = re.compile(
@@ -192,6 +192,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([main_text(parse(p), path) for p, path in zip(pages, paths)], dtype=object)
 
+    short_batches(pages)
     paths = small_side(written(host_paths(pages), "host-paths"))
     texts = (pages.select("page_id", "url", "html", host_of(pages["url"]).alias("host"))
              .join(paths, "host", "left").select("page_id", "url", extract("html", "path").alias("text")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lampworks.llm.storage import read_landed
+from lampworks.llm.storage import read_landed, short_batches
 
 ORDER = 3
 # Labelled texts per language that the context trees are counted on.
@@ -27,6 +27,7 @@ TRAINING_TEXTS = 1_000
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SLOT_BITS = 20
+_SLICE = 1 << 17  # bytes of a text that are coded at once
 
 
 def letters(text: str | None) -> bytes:
@@ -115,8 +116,8 @@ class LanguageCoder:
         """Code length of a text in every language."""
         total = np.zeros(len(self.trees.languages))
         order = len(self.trees.seen) - 1
-        for at in range(0, len(data), 1 << 20):
-            full = grams(data[max(0, at - order):at + (1 << 20)], order)[min(at, order):]
+        for at in range(0, len(data), _SLICE):
+            full = grams(data[max(0, at - order):at + _SLICE], order)[min(at, order):]
             slots = self._slots(full)
             known = self._keys[slots] == full
             total += self._costs[slots[known]].sum(0, np.float64)
@@ -166,6 +167,7 @@ def language_udf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Only documents that are not held out and whose language is given are
     learned from.  With none of them every text is ``und``.
     """
+    short_batches(docs)
     counts = count_contexts(docs.where(~held_out(docs[id_col]) & docs[lang_col].isNotNull()).select(
         docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].alias("lang")))
     trees = docs.sparkSession.sparkContext.broadcast(ContextTrees.fit(counts) if len(counts) else None)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lampworks.llm.storage import read_landed
+from lampworks.llm.storage import read_landed, short_batches
 
 KEY_SETTING = "spark.lampworks.pseudonyms.key"
 ROUNDS = 8
@@ -197,6 +197,7 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
         return pd.DataFrame({"text": [t for t, _ in rows],
                              "spans": [[{"kind": k, "start": a, "end": b} for k, a, b in s] for _, s in rows]})
 
+    short_batches(docs)
     return docs.select(docs[id_col].alias("_id"), replaced(docs[text_col]).alias("new")).select(
         F.col("_id").alias(id_col), "new.text", "new.spans")
 

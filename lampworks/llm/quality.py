@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lampworks.llm.labels import labelled_sample
-from lampworks.llm.storage import read_landed, written
+from lampworks.llm.storage import read_landed, short_batches, written
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
@@ -152,6 +152,7 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pd.DataFrame([(*r[:len(_COUNTS)], list(map(float, r[len(_COUNTS):]))) for r in rows],
                             columns=[*_COUNTS, "features"])
 
+    short_batches(docs)
     return docs.select(docs[id_col].alias("doc_id"), measured(docs[text_col]).alias("s")).select("doc_id", "s.*")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from lampworks.llm.components import components
-from lampworks.llm.storage import read_landed, written
+from lampworks.llm.storage import read_landed, short_batches, written
 
 BLOCKS = 6
 HASH_SEED = 42
@@ -127,6 +127,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def printed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
+    short_batches(docs)
     marked = written(docs.select(docs[id_col].alias("id"), printed(docs[text_col]).alias("print")),
                      "simhash-prints")
     prints = written(marked.groupBy("print").agg(F.min("id").alias("first")), "simhash-distinct")

@@ -19,6 +19,19 @@ from lampworks.session import checkpoint_root
 BROADCAST_BYTES = 16 << 20
 
 
+# Rows that Python workers get at once.  Texts are long, and a worker holds a
+# batch several times over.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def short_batches(docs: DataFrame) -> None:
+    """Let the session hand at most ``BATCH_ROWS`` rows at a time to Python workers."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from lampworks.llm.storage import short_batches
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 
 # A lower-case western word with the ASCII punctuation behind it; no digits, no apostrophe.
 _PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -103,6 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, length: int
                              for i in range(0, len(ids), length)]
                 yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
 
+    short_batches(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
             .mapInPandas(pieces, f"id {id_type}, piece int, start long, length long, ids binary")

@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from lampworks.llm.labels import labelled_sample
 from lampworks.llm.language import grams, held_out, letters
-from lampworks.llm.storage import read_landed, written
+from lampworks.llm.storage import read_landed, short_batches, written
 
 ORDER = 4  # an n-gram is a byte and the four before it
 BUCKET_BITS = 18
@@ -80,6 +80,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
                 bucket, n = np.unique(np.concatenate([buckets(t) for t in rows["text"]]), return_counts=True)
                 yield pd.DataFrame({"toxic": toxic, "bucket": bucket, "n": n})
 
+    short_batches(labelled)
     labelled = written(labelled.select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity-sample")
     ratios = log_count_ratios(labelled.mapInPandas(counted, "toxic int, bucket int, n long")
                               .groupBy("toxic", "bucket").agg(F.sum("n").alias("n")).toPandas())
@@ -112,6 +113,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text"):
     """The model's score of each text, as a column; texts without letters score the offset alone."""
+    short_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.offset))
 
     @pandas_udf("double")

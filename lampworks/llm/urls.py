@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lampworks.llm.storage import read_landed, written
+from lampworks.llm.storage import read_landed, short_batches, written
 
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
@@ -116,6 +116,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     ``://``, has an empty host and path and is judged by the class shares
     alone.  Unless the rules decide URLs of both kinds, others are allowed.
     """
+    short_batches(pages)
     spark = pages.sparkSession
     words = spark.sparkContext.broadcast(page_words(pages))
     urls = written(pages.select("page_id", url_host(pages["url"]).alias("host"), url_path(pages["url"]).alias("path")),
