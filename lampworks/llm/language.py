@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lampworks.llm.storage import read_landed, short_batches
+from lampworks.llm.storage import read_landed, short_batches, small_side, written
 
 ORDER = 3
 # Labelled texts per language that the context trees are counted on.
@@ -142,8 +142,16 @@ def count_contexts(labelled: DataFrame, order: int = ORDER, texts: int = TRAININ
     ``labelled`` has ``id``, ``text`` and ``lang``.  At most ``texts`` whole
     texts of each language are counted, drawn by a hash of the id.
     """
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = labelled.withColumn("_draw", F.row_number().over(draw)).where(F.col("_draw") <= texts)
+    # A hash thins large languages out before their ids meet in one task, and
+    # the texts stay where they lie.
+    draw = F.xxhash64("id")
+    ids = labelled.select("id", "lang")
+    sizes = ids.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
+    thinned = ids.join(F.broadcast(sizes), "lang").where(
+        F.pmod(draw, F.lit(1 << 30)) * F.col("_size") < F.lit(float(2 * texts << 30)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "id"))
+    drawn = thinned.withColumn("_rank", rank).where(F.col("_rank") <= texts).select(F.col("id").alias("_drawn")).distinct()
+    sample = labelled.join(small_side(written(drawn, "language-sample")), F.col("id") == F.col("_drawn"))
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
