@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lampworks.functions.blanks import ITEM_TYPES
 
 # A JSON array of exactly two strings, e.g. ["bms", "10024"], any JSON spacing.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+# Possessive: a string of any length is matched without going back over it.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 PAIR_PATTERN = r"^\s*\[\s*" + _JSON_STRING + r"\s*,\s*" + _JSON_STRING + r"\s*\]\s*$"
 # The JSON literal null: the lookup service did not know the hash.
 NULL_PATTERN = r"^\s*null\s*$"

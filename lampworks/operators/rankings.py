@@ -291,7 +291,8 @@ DETAIL_PAGE_COLUMNS = {"id": "player_id", "name": "player_name", "clear": "clear
 def normalize_ranking_page(pages: DataFrame, detail: bool = False) -> DataFrame:
     """Landed page rows (text columns plus ``file_name`` and ``landed_at``) in
     the landed-table layout: page columns renamed and typed, and every row
-    tagged with the item its path names (``.../<type>/<id>/page-<n>.csv``)."""
+    tagged with the item its path names (``.../<type>/<id>/page-<n>.csv``).
+    An empty number is null; text that is no number fails the job."""
     mapping = DETAIL_PAGE_COLUMNS if detail else PAGE_COLUMNS
     types = {"player_id": "long", "clear": "int", "pg": "long", "gr": "long", "minbp": "long",
              "num_notes": "long", "max_score": "long", "player_name": "string", "clear_label": "string"}
@@ -299,7 +300,8 @@ def normalize_ranking_page(pages: DataFrame, detail: bool = False) -> DataFrame:
     def col(src, dst):
         if src not in pages.columns:
             return F.lit(None).cast(types[dst]).alias(dst)
-        return F.col(f"`{src}`").try_cast(types[dst]).alias(dst)
+        text = F.when(F.trim(f"`{src}`") != "", F.col(f"`{src}`")) if types[dst] != "string" else F.col(f"`{src}`")
+        return text.cast(types[dst]).alias(dst)
 
     return pages.select(
         "file_name",

@@ -1,13 +1,10 @@
 """Item difficulty and player skill from pass/fail outcomes, and a level model.
 
 Difficulty rating: a Rasch (one-parameter logistic) model,
-``P(pass) = sigmoid(skill[player] - difficulty[item])``, fitted by
-simultaneous per-parameter Newton steps with an L2 prior that keeps items
-everybody passes (or nobody does) finite.  Every step is a join of the
-outcome pairs with the current parameters and one grouped aggregation per
-side, so it scales with the number of (player, item) pairs; the parameters
-are written to the shared folder after each step so the plan does not grow
-with the number of iterations.
+``P(pass) = sigmoid(skill[player] - difficulty[item])``, with an L2 prior that
+keeps items everybody passes (or nobody does) finite.  Items and players take
+turns: each turn joins the outcome pairs with the current parameters and sums
+them per item or player, so it scales with the number of pairs.
 
 Level model: a linear regression (Spark ML) from an item's clear-status mix
 to the number in its catalog level, with one offset per catalog, used to
@@ -36,65 +33,74 @@ def _sigmoid(x):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
-def fit_rasch(outcomes: DataFrame, iterations: int = 12, prior: float = 0.1,
-              max_step: float = 2.0) -> tuple[DataFrame, DataFrame]:
+def fit_rasch(outcomes: DataFrame, prior: float = 0.1, tolerance: float = 1e-3,
+              max_rounds: int = 200) -> tuple[DataFrame, DataFrame]:
     """Fit the model; returns ``(items, players)``.
 
     items: item_type, item_id, difficulty, players, pass_rate
     players: player_id, skill, items
 
-    Each step scores every pair with the current parameters once and takes a
-    Newton step for every item and every player from that one scoring
-    (a Jacobi update); both parameter sets are written as one table in the
-    shared checkpoint folder, so a step is one job and lineage never grows.
+    A round updates the items and then the players from the new difficulties,
+    one Newton step each.  Only differences of skill and difficulty matter, so
+    the difficulties are kept at mean 0.  Rounds end when no estimate moves by
+    more than ``tolerance``; if ``max_rounds`` do not get there the fit raises.
     """
-    # The pairs are read once per step: freeze them so no step re-derives them.
-    outcomes = outcomes.checkpoint(eager=True)
-    params = (outcomes.select(*KEY).distinct()
-              .select(*KEY, F.lit(None).cast("long").alias("player_id"), F.lit(0.0).alias("theta"))
-              .unionByName(outcomes.select("player_id").distinct()
-                           .select(F.lit(None).cast("string").alias("item_type"),
-                                   F.lit(None).cast("string").alias("item_id"),
-                                   "player_id", F.lit(0.0).alias("theta"))))
-
-    def newton_step(theta: str, sign: float):
-        # Log-likelihood gradient sum(sign * (y - p)) and curvature
-        # sum(p * (1 - p)); with the prior the step is
-        # (gradient - prior * θ) / (curvature + prior), clamped.
-        g = F.sum(F.lit(sign) * (F.col("passed") - F.col("_p")))
-        h = F.sum(F.col("_p") * (1 - F.col("_p")))
-        step = (g - prior * F.first(theta)) / (h + prior)
-        return F.first(theta) + F.greatest(F.lit(-max_step), F.least(F.lit(max_step), step))
-
-    steps_dir = scratch_path(outcomes.sparkSession, "rating-steps")
-    for step_no in range(iterations):
-        skills = params.where(F.col("player_id").isNotNull()).select("player_id", F.col("theta").alias("skill"))
+    spark = outcomes.sparkSession
+    folder = scratch_path(spark, "rating")
+
+    def frozen(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # The pairs are read twice a round: freeze them so no round re-derives them.
+    outcomes = frozen(outcomes.where("item_type IS NOT NULL AND item_id IS NOT NULL AND player_id IS NOT NULL"),
+                      "outcomes")
+    if outcomes.isEmpty():
+        items = frozen(outcomes.select(*KEY, F.lit(0.0).alias("difficulty")), "items")
+        players = frozen(outcomes.select("player_id", F.lit(0.0).alias("skill")), "players")
+        max_rounds = 0
+    else:
+        items = frozen(outcomes.select(*KEY).distinct().withColumn("difficulty", F.lit(0.0)), "items-0")
+        players = frozen(outcomes.select("player_id").distinct().withColumn("skill", F.lit(0.0)), "players-0")
+    passed = _sigmoid(F.col("skill") - F.col("difficulty"))
+    slope, curve = F.sum(F.col("passed") - passed), F.sum(passed * (1 - passed))
+    mean_skill, moved = 0.0, None
+    for turn in range(1, max_rounds + 1):
         # Items are few next to pairs; broadcasting them (behind a row bound)
         # keeps a hot item's pairs where they are instead of in one task.
-        diffs = broadcast_if_small(
-            params.where(F.col("item_id").isNotNull()).select(*KEY, F.col("theta").alias("difficulty")),
-            ITEM_TABLE_ROWS)
-        scored = (outcomes.join(skills, "player_id").join(diffs, KEY)
-                  .withColumn("_p", _sigmoid(F.col("skill") - F.col("difficulty"))))
-        item_step = scored.groupBy(*KEY).agg(newton_step("difficulty", -1.0).alias("theta")) \
-            .select(*KEY, F.lit(None).cast("long").alias("player_id"), "theta")
-        player_step = scored.groupBy("player_id").agg(newton_step("skill", 1.0).alias("theta")) \
-            .select(F.lit(None).cast("string").alias("item_type"), F.lit(None).cast("string").alias("item_id"),
-                    "player_id", "theta")
-        # One job per step: the new parameters are written as a table in the
-        # shared folder and read back, which also cuts the lineage.
-        step_path = f"{steps_dir}/step={step_no}"
-        item_step.unionByName(player_step).write.mode("overwrite").parquet(step_path)
-        params = outcomes.sparkSession.read.parquet(step_path)
+        scored = outcomes.join(players, "player_id").join(broadcast_if_small(items, ITEM_TABLE_ROWS), KEY)
+        step = (-slope - prior * F.first("difficulty")) / (curve + prior)
+        new_items = frozen(scored.groupBy(*KEY).agg(
+            F.first("difficulty").alias("before"), (F.first("difficulty") + _clamped(step)).alias("difficulty")),
+            f"items-{turn}")
+        shift = new_items.agg(F.avg("difficulty")).first()[0]
+        items = new_items.select(*KEY, (F.col("difficulty") - shift).alias("difficulty"), "before")
+
+        scored = (outcomes.join(players.withColumn("skill", F.col("skill") - shift), "player_id")
+                  .join(broadcast_if_small(items.drop("before"), ITEM_TABLE_ROWS), KEY))
+        step = (slope - prior * (F.first("skill") - (mean_skill - shift))) / (curve + prior)
+        players = frozen(scored.groupBy("player_id").agg(
+            (F.first("skill") + shift).alias("before"), (F.first("skill") + _clamped(step)).alias("skill")),
+            f"players-{turn}")
+        item_move = items.agg(F.max(F.abs(F.col("difficulty") - F.col("before")))).first()[0]
+        player_move, mean_skill = players.agg(
+            F.max(F.abs(F.col("skill") - F.col("before"))), F.avg("skill")).first()
+        items, players = items.drop("before"), players.drop("before")
+        moved = max(item_move, player_move)
+        if moved <= tolerance:
+            break
+    else:
+        if max_rounds:
+            raise RuntimeError(f"the rating still moves by {moved} after {max_rounds} rounds")
 
     item_stats = outcomes.groupBy(*KEY).agg(F.count(F.lit(1)).cast("long").alias("players"),
-                                             F.avg("passed").alias("pass_rate"))
+                                            F.avg("passed").alias("pass_rate"))
     player_stats = outcomes.groupBy("player_id").agg(F.count(F.lit(1)).cast("long").alias("items"))
-    items = params.where(F.col("item_id").isNotNull()).join(item_stats, KEY) \
-        .select(*KEY, F.col("theta").alias("difficulty"), "players", "pass_rate")
-    players = params.where(F.col("player_id").isNotNull()).join(player_stats, "player_id") \
-        .select("player_id", F.col("theta").alias("skill"), "items")
-    return items, players
+    return items.join(item_stats, KEY), players.join(player_stats, "player_id")
+
+
+def _clamped(step, most: float = 2.0):
+    return F.greatest(F.lit(-most), F.least(F.lit(most), step))
 
 
 # ---------------------------------------------------------------- level model

@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from lampworks.operators import rankings, rating
 from lampworks.plans.build import LeaderboardBuild
+from lampworks.sources.tables import read_table
 
 KEY = ["item_type", "item_id"]
 
 
-def item_difficulty_rating(spark: SparkSession, data_dir: str, iterations: int = 12) -> DataFrame:
-    """Difficulty per listed item from its players' pass and fail outcomes
-    (a Rasch model fitted jointly with a skill per player)."""
-    build = LeaderboardBuild(spark, data_dir)
-    best = rankings.best_records(build.landed)
-    items, _ = rating.fit_rasch(rating.pass_outcomes(best), iterations=iterations)
-    return items
+def season_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each player passed each item they played in the season."""
+    best = read_table(spark, data_dir, "season_records").groupBy(*KEY, "player_id").agg(F.max("clear").alias("clear"))
+    return rating.pass_outcomes(best)
 
 
-def player_skill_rating(spark: SparkSession, data_dir: str, iterations: int = 12) -> DataFrame:
-    """Skill per player from the same fitted model."""
-    build = LeaderboardBuild(spark, data_dir)
-    best = rankings.best_records(build.landed)
-    _, players = rating.fit_rasch(rating.pass_outcomes(best), iterations=iterations)
-    return players
+def item_difficulty_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difficulty per item of the season from its players' pass and fail
+    outcomes (a Rasch model fitted jointly with a skill per player)."""
+    return rating.fit_rasch(season_outcomes(spark, data_dir))[0]
+
+
+def player_skill_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill per player of the season from the same fitted model."""
+    return rating.fit_rasch(season_outcomes(spark, data_dir))[1]
 
 
 def level_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:

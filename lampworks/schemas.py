@@ -39,6 +39,8 @@ WIDE_LISTINGS = struct(
     ("title", S), ("artist", S), ("url", S), ("url_diff", S), ("name_diff", S),
     ("comment", S))
 
+SEASON_RECORDS = struct(("item_type", S), ("item_id", S), ("player_id", L), ("clear", I))
+
 # Conformed leaderboard rows: both fetch routes in one layout.
 RECORD_COLUMNS = ["item_type", "item_id", "player_id", "player_name", "clear",
                   "pg", "gr", "minbp", "num_notes"]

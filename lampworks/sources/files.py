@@ -10,13 +10,18 @@ file is its order inside that task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lampworks import schemas
+from lampworks.functions.sizing import broadcast_if_small
+from lampworks.session import checkpoint_root
 
 # Column names of catalog files, mapped to the listing layout.
 CATALOG_FILE_COLUMNS = {"type": "item_type", "lr2_id": "item_id", "lr2_hash": "item_hash",
@@ -75,17 +80,21 @@ def _numbered_file(spark: SparkSession, path: str, pos: int, key: str | None = N
 
 def _read_classified(spark: SparkSession, path: str, pos: int, key: str | None, tolerant: bool):
     """(rows or None, status) for one catalog file.  Tolerant reads are
-    materialised (checkpoint) so a bad file is found here, not later."""
+    materialised (checkpoint) so a bad file is found here, not later.  Only a
+    missing path and a malformed record are faults of the file; any other
+    error is the job's own and is raised."""
+    if not tolerant:
+        return _numbered_file(spark, path, pos, key), "loaded"
+    checkpoint_root(spark)
     try:
-        df = _numbered_file(spark, path, pos, key)
-        if tolerant:
-            df = df.checkpoint(eager=True)
-        return df, "loaded"
-    except Exception as exc:  # the reason is reported in the status table
-        if not tolerant:
-            raise
+        return _numbered_file(spark, path, pos, key).checkpoint(eager=True), "loaded"
+    except (PySparkException, Py4JJavaError) as exc:
         text = str(exc)
-        return None, ("missing" if ("PATH_NOT_FOUND" in text or "does not exist" in text) else "malformed")
+        if "PATH_NOT_FOUND" in text:
+            return None, "missing"
+        if "MALFORMED_RECORD_IN_PARSING" in text:
+            return None, "malformed"
+        raise
 
 
 def _union_listings(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
@@ -185,6 +194,8 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 # ---------------------------------------------------------------- landed pages
 
+_PAGE_WIDTH = 16  # columns that a landed page may have at most
+
 def read_ranking_pages(spark: SparkSession, path: str, detail: bool = False,
                        relative_to: str | None = None) -> DataFrame:
     """Landed leaderboard page files (CSV, one per page) as landed-table rows.
@@ -192,27 +203,49 @@ def read_ranking_pages(spark: SparkSession, path: str, detail: bool = False,
     ``path`` is a folder or glob of ``<type>/<id>/page-<n>.csv`` files.  A
     file's name (relative to ``relative_to`` when given) and modification
     time become ``file_name`` and ``landed_at``.  Pages have no multi-line
-    values, so large files are split across tasks.
+    values, so large files are split across tasks.  Columns are found by each
+    file's own header, whatever their order; a file without one, a row longer
+    than its header and a number that cannot be read fail the job.
     """
-    from lampworks.operators.rankings import normalize_ranking_page
-
-    raw = (spark.read.format("csv").option("header", "true").option("mode", "PERMISSIVE")
-           .option("recursiveFileLookup", "true").load(path))
-    name = F.col("_metadata.file_path")
+    from lampworks.operators.rankings import DETAIL_PAGE_COLUMNS, PAGE_COLUMNS, normalize_ranking_page
+
+    columns = [f"_{i}" for i in range(_PAGE_WIDTH)]
+    raw = (spark.read.format("csv").options(header="false", escape='"', mode="PERMISSIVE", recursiveFileLookup="true")
+           .schema(", ".join(f"{c} string" for c in columns)).load(path)
+           .select("*", F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_modification_time").alias("_modified")))
+    is_header = (F.array_contains(F.array(*columns), "id") & F.array_contains(F.array(*columns), "name"))
+    headers = raw.where(is_header).select("_file", F.array(*columns).alias("_header")).distinct()
+    rows = raw.where(~F.coalesce(is_header, F.lit(False))).join(
+        broadcast_if_small(headers.withColumnRenamed("_file", "_of")), F.col("_file") == F.col("_of"), "left")
+
+    def cell(name: str):
+        place = F.array_position("_header", name).cast("int")
+        return F.when(place > 0, F.get(F.array(*columns), place - 1)).alias(name)
+
+    faults = F.when(F.col("_header").isNull(), F.concat(F.lit("no header in "), F.col("_file"))).when(
+        F.exists(F.arrays_zip(F.col("_header").alias("h"), F.array(*columns).alias("c")),
+                 lambda x: x["h"].isNull() & x["c"].isNotNull()),
+        F.concat(F.lit("a row longer than the header in "), F.col("_file")))
+    raw = rows.select(*[cell(c) for c in DETAIL_PAGE_COLUMNS | PAGE_COLUMNS],
+                      F.when(faults.isNotNull(), F.raise_error(faults)).otherwise(F.col("_file")).alias("_file"),
+                      "_modified")
+    name = F.col("_file")
     if relative_to:
         prefix = relative_to.rstrip("/") + "/"
-        name = F.regexp_replace(name, "^(file:)?" + _regex_escape(prefix), "")
+        name = F.regexp_replace(name, "^(file:)?" + re.escape(prefix), "")
     pages = raw.select("*", name.alias("file_name"),
-                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
+                       F.col("_modified").cast("timestamp_ntz").alias("landed_at"))
     return normalize_ranking_page(pages, detail)
 
 
-def _regex_escape(text: str) -> str:
-    import re
-    return re.escape(text)
+# ---------------------------------------------------------------- manifest-driven load
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path on whatever storage it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
-# ---------------------------------------------------------------- manifest-driven load
 
 def load_manifest_catalogs(spark: SparkSession, manifest_path: str, base: str | None = None,
                            tolerant: bool = False):
@@ -225,11 +258,14 @@ def load_manifest_catalogs(spark: SparkSession, manifest_path: str, base: str |
     ``union_catalogs`` applies), and one status row per manifest line.
     Without ``tolerant`` an unreadable local file fails the job.
     """
-    import os
     from lampworks.operators.catalog import resolve_sources
 
     sources = read_manifest(spark, manifest_path)
-    folder = base or os.path.dirname(os.path.abspath(manifest_path))
+    # The storage (scheme and authority) is kept apart from the folder's path.
+    store, folder = re.fullmatch(r"([a-z][a-z0-9+.-]*:(?://[^/]*)?)?(.*)",
+                                 _qualified(spark, base or manifest_path)).groups("")
+    if not base:
+        folder = folder.rpartition("/")[0]
     # The manifest lists catalogs, not items: its lines are few by nature.
     lines = resolve_sources(sources, folder).join(sources.select("source_pos", "path"), "source_pos") \
         .orderBy("source_pos").collect()
@@ -241,7 +277,7 @@ def load_manifest_catalogs(spark: SparkSession, manifest_path: str, base: str |
         if line.is_url:
             status.append((line.source_pos, line.path, "remote"))
             continue
-        df, state = _read_classified(spark, line.resolved_path, line.source_pos, line.path, tolerant)
+        df, state = _read_classified(spark, store + line.resolved_path, line.source_pos, line.path, tolerant)
         if df is not None:
             frames.append(df)
         status.append((line.source_pos, line.path, state))

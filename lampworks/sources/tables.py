@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "ranking_detail_rows": schemas.RANKING_DETAIL_ROWS,
     "source_index": schemas.SOURCE_INDEX,
     "wide_listings": schemas.WIDE_LISTINGS,
+    "season_records": schemas.SEASON_RECORDS,
 }
 
 

@@ -132,3 +132,46 @@ def test_manifest_drives_catalog_loading(spark, scratch):
     assert sorted(((r.catalog_name, r.item_type, r.item_id) for r in kept), key=repr) == sorted([
         ("First", None, "2"), ("First", "bms", "1"), ("Ladder", "course", "3")], key=repr)
     assert [r.is_ladder for r in sources.orderBy("source_pos").collect()] == [False, False, True, False]
+
+
+def test_tolerant_read_works_without_a_checkpoint_folder_and_raises_other_errors(spark, scratch, monkeypatch):
+    good = os.path.join(scratch, "good.csv")
+    _write(good, "type,lr2_id,lr2_hash,level,title\nbms,1,h,1,t\n")
+    prepared = []
+    monkeypatch.setattr(files, "checkpoint_root", lambda s: prepared.append(s))
+    _, status = files.read_catalogs_tolerant(spark, [good])
+    assert prepared and [r.status for r in status.collect()] == ["loaded"]
+
+    def full_disk(*args, **kwargs):
+        raise OSError("No space left on device")
+
+    monkeypatch.setattr(files, "read_catalog_file", full_disk)
+    with pytest.raises(OSError):
+        files.read_catalogs_tolerant(spark, [good])
+
+
+def test_ranking_pages_keep_quotes_and_follow_each_header(spark, scratch):
+    root = os.path.join(scratch, "landing", "bms", "5")
+    os.makedirs(root)
+    # Made-up leaderboard pages.
+    _write(os.path.join(root, "page-1.csv"),
+           'id,name,clear,pg,gr,minbp,notes\n1,"say ""hi"", you",3,100,20,5,500\n')
+    _write(os.path.join(root, "page-2.csv"), "name,id,clear,pg,gr,minbp,notes\n8,777,2,1,2,,500\n")
+    rows = files.read_ranking_pages(spark, os.path.join(scratch, "landing")).collect()
+    assert sorted((r.player_id, r.player_name, r.clear, r.pg, r.minbp) for r in rows) == [
+        (1, 'say "hi", you', 3, 100, 5), (777, "8", 2, 1, None)]
+
+
+@pytest.mark.parametrize("page", ["id,name,clear\nx1,a,3\n", "id,name\n1,a,3\n", "1,a,3\n"])
+def test_unreadable_page_rows_fail(spark, scratch, page):
+    os.makedirs(os.path.join(scratch, "bms", "5"))
+    _write(os.path.join(scratch, "bms", "5", "page-1.csv"), page)
+    with pytest.raises(Exception):
+        files.read_ranking_pages(spark, scratch).collect()
+
+
+def test_manifest_may_be_a_uri(spark, scratch):
+    _write(os.path.join(scratch, "a.csv"), "type,lr2_id,lr2_hash,level,title\nbms,1,h1,1,A\n")
+    _write(os.path.join(scratch, "manifest.csv"), "name,path,is_dan\nFirst,./a.csv,0\n")
+    _, listings, status = files.load_manifest_catalogs(spark, f"file:{scratch}/manifest.csv")
+    assert listings.count() == 1 and [r.status for r in status.collect()] == ["loaded"]

@@ -1,10 +1,11 @@
-"""Models: the distributed fit equals a brute-force fit of the same updates,
-and the level model beats a constant guess on held-out items."""
+"""Models: the distributed fit reaches the optimum that an independent optimiser
+finds, and the level model beats a constant guess on held-out items."""
 
 import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lampworks.operators import rating
@@ -23,40 +24,53 @@ def _outcomes(seed=7, players=60, items=25):
     return rows, diff
 
 
-def _brute_force(rows, iterations, prior=0.1, max_step=2.0):
-    items = sorted({r[1] for r in rows})
-    players = sorted({r[2] for r in rows})
-    d = {i: 0.0 for i in items}
-    s = {p: 0.0 for p in players}
-    for _ in range(iterations):
-        gi, hi = {i: 0.0 for i in items}, {i: 0.0 for i in items}
-        gp, hp = {p: 0.0 for p in players}, {p: 0.0 for p in players}
-        for _, i, p, y in rows:
-            pr = 1 / (1 + np.exp(-(s[p] - d[i])))
-            gi[i] -= y - pr
-            hi[i] += pr * (1 - pr)
-            gp[p] += y - pr
-            hp[p] += pr * (1 - pr)
-        d = {i: d[i] + max(-max_step, min(max_step, (gi[i] - prior * d[i]) / (hi[i] + prior))) for i in items}
-        s = {p: s[p] + max(-max_step, min(max_step, (gp[p] - prior * s[p]) / (hp[p] + prior))) for p in players}
-    return d, s
+def _optimum(rows, prior=0.1):
+    """Maximise the penalised likelihood over all parameters at once, by full Newton steps."""
+    items, players = sorted({r[1] for r in rows}), sorted({r[2] for r in rows})
+    i = np.array([items.index(r[1]) for r in rows])
+    p = np.array([len(items) + players.index(r[2]) for r in rows])
+    y = np.array([r[3] for r in rows])
+    n, m = len(items), len(players)
+    # Difficulties are drawn to 0 and skills to their mean.
+    penalty = prior * np.eye(n + m)
+    penalty[n:, n:] -= prior / m
+    x = np.zeros(n + m)
+    for _ in range(60):
+        q = 1 / (1 + np.exp(-(x[p] - x[i])))
+        slope, curve = -penalty @ x, penalty.copy()
+        np.add.at(slope, p, y - q)
+        np.add.at(slope, i, q - y)
+        for a, b, sign in ((p, p, 1), (i, i, 1), (p, i, -1), (i, p, -1)):
+            np.add.at(curve, (a, b), sign * q * (1 - q))
+        x += np.linalg.solve(curve + 1e-12 * np.eye(n + m), slope)
+    return dict(zip(items, x[:n])), dict(zip(players, x[n:]))
 
 
-def test_rasch_fit_equals_brute_force(spark):
+def test_rasch_fit_reaches_the_optimum(spark):
     rows, true_diff = _outcomes()
     df = spark.createDataFrame(rows, "item_type string, item_id string, player_id long, passed double")
-    items, players = rating.fit_rasch(df, iterations=12)
-    want_d, want_s = _brute_force(rows, 12)
+    items, players = rating.fit_rasch(df)
+    want_d, want_s = _optimum(rows)
     got_d = {r.item_id: r.difficulty for r in items.collect()}
     got_s = {r.player_id: r.skill for r in players.collect()}
-    assert max(abs(got_d[k] - v) for k, v in want_d.items()) < 1e-9
-    assert max(abs(got_s[k] - v) for k, v in want_s.items()) < 1e-9
+    assert max(abs(got_d[k] - v) for k, v in want_d.items()) < 0.01
+    assert max(abs(got_s[k] - v) for k, v in want_s.items()) < 0.01
+    predicted = np.mean([1 / (1 + np.exp(got_d[i] - got_s[p])) for _, i, p, _ in rows])
+    assert abs(predicted - np.mean([r[3] for r in rows])) < 0.01
     # The estimates order the items like the difficulties that made the data.
     keys = sorted(true_diff)
     corr = np.corrcoef([true_diff[k] for k in keys], [got_d[str(k)] for k in keys])[0, 1]
     assert corr > 0.8
 
 
+def test_rasch_fit_says_when_it_does_not_settle_and_takes_no_outcomes(spark):
+    rows, _ = _outcomes()
+    schema = "item_type string, item_id string, player_id long, passed double"
+    with pytest.raises(RuntimeError):
+        rating.fit_rasch(spark.createDataFrame(rows, schema), max_rounds=1)
+    assert [t.count() for t in rating.fit_rasch(spark.createDataFrame([], schema))] == [0, 0]
+
+
 def test_level_model_beats_constant_on_held_out_items(spark):
     rnd = random.Random(3)
     best, levels = [], []

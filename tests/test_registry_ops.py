@@ -94,3 +94,11 @@ def test_with_position_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
     out = with_position(df, ["k"]).collect()
     assert sorted((r.k, r.position) for r in out) == [(k, k + 1) for k in range(5000)]
+
+
+def test_lookup_answers_of_any_length(spark):
+    from lampworks.functions.lookups import parse_answer
+    long_id = "7" * 1_000_000
+    rows = spark.createDataFrame([(f'["bms", "{long_id}"]',), (f'["bms", "{long_id}',), ('["bms", "a\\"b"]',)], "r string")
+    got = [(x["status"], x["item_id"]) for x, in rows.select(parse_answer("r")).collect()]
+    assert got == [("found", long_id), ("malformed", None), ("found", 'a"b')]
