@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Iterator
-from itertools import chain
+import struct
+from collections.abc import Iterator, Sequence
+from operator import attrgetter
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -24,38 +23,55 @@ _REMEMBERED_WORDS = 500_000
 _PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-class _Words(dict):
-    """From a word (UTF-8) to its place in ``starts``, filled on first use.
+def _folded(text: str) -> str:
+    """A western text in lower case, as the tokenizer would read it; others as they are.
 
-    The ids of the word at place p are ``ids[starts[p]:starts[p + 1]]``.
+    Fewer spellings are then to be remembered.  Special tokens are spelled in
+    lower case, so a text that may name one stays as it is.
     """
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
+
+
+_token_id = attrgetter("id")
+
+
+class _Words(dict):
+    """From a word (UTF-8) to its token ids (little-endian 32-bit), filled on first use."""
 
     def __init__(self, tokenizer):
-        self.ids, self.starts = array("I"), array("I", [0])
-        self._tokenizer = tokenizer
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         letters = [chr(c) for c in (*range(97, 123), *range(223, 256)) if c != 247]
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._spelling = str.maketrans({c: spell(c)[0][0] for c in letters})
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha() and word.islower():  # ASCII letters alone
+            self[word] = codes = self._merged(word.decode())
+            return codes
         text = word.decode()
         plain = _PLAIN_WORD.fullmatch(text.lower())
         if not plain:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            codes = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
         elif plain[2]:
-            ids = [i for part in plain.groups() for i in self._of(self[part.encode()])]
+            codes = self[plain[1].encode()] + self[plain[2].encode()]
         elif plain[1] != text:
-            ids = self._of(self[plain[1].encode()])
+            codes = self[plain[1].encode()]
         else:
-            # One run of letters needs neither normalising nor splitting, only merging.
-            ids = [t.id for t in self._tokenizer.model.tokenize(text.translate(self._spelling))]
-        self.ids.extend(ids)
-        self.starts.append(len(self.ids))
-        self[word] = place = len(self.starts) - 2
-        return place
+            codes = self._merged(text.translate(self._spelling))
+        self[word] = codes
+        return codes
+
+    def _merged(self, letters: str) -> bytes:
+        """One run of letters, which needs neither normalising nor splitting."""
+        return _packed(tuple(map(_token_id, self._merge(letters))))
+
 
-    def _of(self, place: int) -> array:
-        return self.ids[self.starts[place]:self.starts[place + 1]]
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordTokenizer:
@@ -69,19 +85,11 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._words = _Words(self._tokenizer)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text; null as empty."""
+    def encode(self, text: str | None) -> bytes:
+        """Token ids of a text as little-endian 32-bit integers; null as empty."""
         if len(self._words) > _REMEMBERED_WORDS:
             self._words = _Words(self._tokenizer)
-        split = [(t or "").encode().split() for t in texts]
-        count = np.array([len(words) for words in split])
-        place = np.fromiter(map(self._words.__getitem__, chain.from_iterable(split)), np.int64, count.sum())
-        starts = np.array(self._words.starts, np.int64)
-        first, length = starts[place], starts[place + 1] - starts[place]
-        ends = np.cumsum(length)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length, length)
-        ids = np.array(self._words.ids, "<u4")[at]
-        return np.split(ids, np.concatenate([[0], ends])[np.cumsum(count)[:-1]])
+        return b"".join(map(self._words.__getitem__, _folded(text or "").encode().split()))
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, length: int = 4096,
@@ -96,14 +104,14 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, length: int
     """
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+        end, size = _packed([END_OF_DOCUMENT]), 4 * length
         for frame in frames:
-            for at in range(0, len(frame), 256):
-                part, rows = frame.iloc[at:at + 256], []
-                for key, ids in zip(part["id"], tokenizer.encode(part["text"].tolist())):
-                    ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                    rows += [(key, i // length, i, len(ids[i:i + length]), ids[i:i + length].tobytes())
-                             for i in range(0, len(ids), length)]
-                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+            rows = []
+            for key, text in zip(frame["id"], frame["text"]):
+                ids = tokenizer.encode(text) + end
+                rows += [(key, at // size, at // 4, len(ids[at:at + size]) // 4, ids[at:at + size])
+                         for at in range(0, len(ids), size)]
+            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
 
     short_batches(docs)
     id_type = docs.schema[id_col].dataType.simpleString()

@@ -64,8 +64,9 @@ def test_tokens_equal_the_tokenizers(tokenizer_dir):
     rnd = random.Random(3)
     texts = ["".join(rnd.choice("abZ9 é́ 　\n\t'’s<|ΣςÅ語ß​\x1c🙂#,.") for _ in range(rnd.randrange(40)))
              for _ in range(3000)] + ["a<|endoftext|> b", "it's'll STRASSE!! a_b ÉÀx,, ×a"]
-    for text, ids in zip(texts, WordTokenizer(f"{tokenizer_dir}/{WORD_TOKENIZER}").encode(texts)):
-        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    own = WordTokenizer(f"{tokenizer_dir}/{WORD_TOKENIZER}")
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_packed_sequences_hold_every_document(odd_docs, no_docs, tokenizer_dir):
