@@ -106,12 +106,13 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, length: int
         tokenizer = WordTokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
         end, size = _packed([END_OF_DOCUMENT]), 4 * length
         for frame in frames:
-            rows = []
-            for key, text in zip(frame["id"], frame["text"]):
-                ids = tokenizer.encode(text) + end
-                rows += [(key, at // size, at // 4, len(ids[at:at + size]) // 4, ids[at:at + size])
-                         for at in range(0, len(ids), size)]
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+            for first in range(0, len(frame), 256):
+                rows = []
+                for key, text in frame.iloc[first:first + 256].itertuples(index=False):
+                    ids = tokenizer.encode(text) + end
+                    rows += [(key, at // size, at // 4, len(ids[at:at + size]) // 4, ids[at:at + size])
+                             for at in range(0, len(ids), size)]
+                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
 
     short_batches(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
