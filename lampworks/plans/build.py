@@ -73,7 +73,8 @@ class LeaderboardBuild:
         by item are written in key order (a distributed range sort)."""
         fmt = fmt or self.fmt
         if self.sort_export and name in ("level", "item", "record") and fmt == self.fmt:
-            df = df.orderBy(*KEY)
+            # Players behind the key let the sort split a hot item's records.
+            df = df.orderBy(*KEY, *["player_id"] * (name == "record"))
         write_table(df, self._path(name), fmt)
         return read_written(self.spark, self._path(name), schema, fmt)
 
