@@ -149,6 +149,37 @@ def registry_conflicts(listings: DataFrame, values: DataFrame) -> DataFrame:
              "registered_type", "registered_id")
 
 
+def _plain_title():
+    """A title for comparison: lower case, blanks and line breaks as one blank; null if nothing is left."""
+    text = F.trim(F.regexp_replace(F.lower("title"), r"[ \t\r\n]+", " "))
+    return F.when(text != "", text)
+
+
+def match_titles(rejects: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The known item with the title of each reject, if there is just one.
+
+    Known items are those of ``resolved`` with a type and an id; a reject with
+    a type of its own is only compared with items of that type.  ``candidates``
+    counts the items; rejects without a title have none.
+    """
+    # Each item stands under its own type and under no type, so one lookup serves every reject.
+    known = (_split(resolved, KEY)[0].select(_plain_title().alias("_title"), *KEY)
+             .where(F.col("_title").isNotNull()).distinct()
+             .select("*", F.explode(F.array("item_type", F.lit(None))).alias("_scope"))
+             .groupBy("_title", "_scope")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*KEY)).alias("_item")))
+    asked = rejects.select("listing_pos", "catalog_name", "title", _plain_title().alias("_asked"), "item_type")
+    titled, untitled = _split(asked, ["_asked"])
+    found = titled.join(known, (F.col("_asked") == F.col("_title")) & F.col("item_type").eqNullSafe(F.col("_scope")),
+                        "left").drop("_title", "_scope")
+    nothing = untitled.select("*", F.lit(None).cast("long").alias("_n"),
+                              F.lit(None).cast("struct<item_type:string,item_id:string>").alias("_item"))
+    only = F.when(F.col("_n") == 1, F.col("_item"))
+    return found.unionByName(nothing).select(
+        "listing_pos", "catalog_name", "title", F.coalesce("_n", F.lit(0)).cast("long").alias("candidates"),
+        only["item_type"].alias("match_type"), only["item_id"].alias("match_id"))
+
+
 # ---------------------------------------------------------------- hash sets
 
 def distinct_hashes(listings: DataFrame, sentinels: Iterable[str] = DEFAULT_SENTINELS) -> DataFrame:

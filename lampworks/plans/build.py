@@ -29,7 +29,8 @@ from lampworks import schemas
 from lampworks.operators import catalog, marts, rankings, registry
 from lampworks.functions.sizing import frozen_side
 from lampworks.session import scratch_path
-from lampworks.sources.files import read_written, write_registry_document, write_table
+from lampworks.sources.documents import write_document
+from lampworks.sources.files import read_written, write_table
 from lampworks.sources.tables import LandedTables
 
 KEY = ["item_type", "item_id"]
@@ -118,7 +119,7 @@ class LeaderboardBuild:
         return snapshot
 
     def publish_registry_document(self, snapshot: DataFrame) -> None:
-        write_registry_document(snapshot, self._path("registry_json"))
+        write_document(snapshot, self._path("registry_json"))
 
     # ------------------------------------------------------------ resolution
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lampworks.operators import catalog, registry
 from lampworks.session import scratch_path
+from lampworks.sources.documents import parse_documents, read_document, write_document
 from lampworks.sources.files import read_written, write_table
 from lampworks.sources.tables import LandedTables
 
@@ -96,6 +97,13 @@ def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_conflicts(_kept(t), registry.registry_values(t.hash_registry))
 
 
+def match_rejects_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rejected listing, the known item that carries its title."""
+    t = LandedTables(spark, data_dir)
+    resolved = registry.resolve_ids(_kept(t), registry.registry_values(t.hash_registry))
+    return registry.match_titles(registry.split_unresolved(resolved)[1], resolved)
+
+
 def refresh_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Registry refresh job: add landed answers for unknown catalog hashes.
 
@@ -112,6 +120,22 @@ def refresh_registry(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_written(spark, os.path.join(out, "registry"))
 
 
+def registry_document_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh the registry of the landed JSON documents and publish it as one document.
+
+    Writes the document and the misses table under ``output_dir`` (a new
+    folder in the shared checkpoint folder by default) and returns the
+    registry as read back from the document.
+    """
+    t = LandedTables(spark, data_dir)
+    out = output_dir or scratch_path(spark, "registry-document")
+    landed = registry.registry_values(parse_documents(t.registry_documents))
+    values, misses = registry.refresh_registry(landed, _kept(t), registry.parse_hash_lookups(t.hash_lookups))
+    write_document(registry.numbered(values), os.path.join(out, "document"))
+    write_table(misses, os.path.join(out, "misses"))
+    return registry.read_registry(parse_documents(read_document(spark, os.path.join(out, "document"))))
+
+
 def bootstrap_registry(spark: SparkSession, data_dir: str, pattern: str = "//diff.example.org",
                        output_dir: str | None = None) -> DataFrame:
     """Registry harvested from third-party catalogs whose url contains ``pattern``.

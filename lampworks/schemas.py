@@ -41,6 +41,8 @@ WIDE_LISTINGS = struct(
 
 SEASON_RECORDS = struct(("item_type", S), ("item_id", S), ("player_id", L), ("clear", I))
 
+REGISTRY_DOCUMENTS = struct(("document_pos", L), ("file_name", S), ("document", S))
+
 # Conformed leaderboard rows: both fetch routes in one layout.
 RECORD_COLUMNS = ["item_type", "item_id", "player_id", "player_name", "clear",
                   "pg", "gr", "minbp", "num_notes"]

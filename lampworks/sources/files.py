@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from lampworks import schemas
 from lampworks.functions.sizing import broadcast_if_small
 from lampworks.session import checkpoint_root
+from lampworks.sources.documents import parse_documents, read_document
 
 # Column names of catalog files, mapped to the listing layout.
 CATALOG_FILE_COLUMNS = {"type": "item_type", "lr2_id": "item_id", "lr2_hash": "item_hash",
@@ -139,27 +140,7 @@ def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
     A JSON document is one task to parse: large registries belong in Parquet
     snapshots.
     """
-    text = spark.read.text(path, wholetext=True).select(F.trim("value").alias("doc"))
-    obj = F.from_json(F.col("doc"), "map<string,array<string>>")
-    parsed = text.where(F.col("doc") != "").select(
-        F.when(obj.isNull(), F.raise_error(F.lit("registry document is not a JSON object")))
-        .otherwise(obj).alias("m"))
-    exploded = parsed.select(F.posexplode(F.map_entries("m")).alias("seq", "e"))
-    return exploded.select(F.col("seq").cast("long"), F.col("e.key").alias("item_hash"),
-                           F.col("e.value")[0].alias("item_type"), F.col("e.value")[1].alias("item_id"))
-
-
-def write_registry_document(registry: DataFrame, path: str) -> None:
-    """Write a numbered registry as one JSON object in position order.
-
-    A document is one value, so it is assembled in one task; it suits small
-    registries shared as a file, and Parquet snapshots are the scalable form.
-    """
-    entries = F.sort_array(F.collect_list(F.struct(
-        F.col("position"), F.col("item_hash"), F.array("item_type", "item_id").alias("v"))))
-    doc = F.to_json(F.map_from_entries(F.transform(entries, lambda e: F.struct(e["item_hash"], e["v"]))))
-    registry.agg(F.coalesce(doc, F.lit("{}")).alias("value")).coalesce(1) \
-        .write.mode("overwrite").text(path)
+    return parse_documents(read_document(spark, path))
 
 
 # ---------------------------------------------------------------- published tables

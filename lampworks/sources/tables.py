@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
     "source_index": schemas.SOURCE_INDEX,
     "wide_listings": schemas.WIDE_LISTINGS,
     "season_records": schemas.SEASON_RECORDS,
+    "registry_documents": schemas.REGISTRY_DOCUMENTS,
 }
 
 

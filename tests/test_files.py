@@ -4,8 +4,9 @@ import os
 
 import pytest
 
+from lampworks import schemas
 from lampworks.operators import registry
-from lampworks.sources import files
+from lampworks.sources import documents, files, published
 
 
 def _write(path, text):
@@ -50,11 +51,57 @@ def test_registry_document_round_trip(spark, scratch):
     state = registry.read_registry(entries)
     assert sorted((r.item_hash, r.item_id, r.position) for r in state.collect()) == [("h1", "1", 2), ("h2", "3", 1)]
     out = os.path.join(scratch, "out_json")
-    files.write_registry_document(state, out)
+    documents.write_document(state, out)
     again = registry.read_registry(files.read_registry_document(spark, out))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, state.collect()))
 
 
+def test_documents_follow_each_other_and_are_checked():
+    assert documents.document_entries(' {"a": ["bms", "1"],\n"b":["course","2"], "a": ["bms", "3"]}') == [
+        ("a", "bms", "1"), ("b", "course", "2"), ("a", "bms", "3")]
+    assert documents.document_entries("") == documents.document_entries("{}") == []
+    for bad in ('{"a": ["bms", 1]}', '{"a": ["bms"]}', '{"a": {"bms": "1"}}', '[["a", "b"]]', '{"a": ["bms", "1"]', "null"):
+        with pytest.raises(ValueError):
+            documents.document_entries(bad)
+
+
+def test_registry_of_several_documents(spark, scratch):
+    # Made-up documents; a later one repeats a hash with quotes and a line break in it.
+    rows = [(5, '{"b": ["bms", "9"]}'), (1, '{"q\\"\\n": ["bms", "1"], "b": ["bms", "2"]}'), (2, ""), (3, None), (4, "{}")]
+    entries = documents.parse_documents(spark.createDataFrame(rows, "document_pos long, document string"))
+    state = registry.read_registry(entries)
+    want = [('q"\n', "bms", "1", 1), ("b", "bms", "9", 2)]
+    assert sorted(map(tuple, state.collect()), key=lambda r: r[3]) == want
+    for name, table in (("some", state), ("none", state.limit(0))):
+        out = os.path.join(scratch, name)
+        documents.write_document(table, out)
+        again = registry.read_registry(documents.parse_documents(documents.read_document(spark, out)))
+        assert sorted(map(tuple, again.collect()), key=lambda r: r[3]) == (want if name == "some" else [])
+
+
+def test_published_files_keep_text(spark, scratch):
+    # Made-up titles with everything that CSV has to quote.
+    titles = ["  padded ", 'say "hi", you', "two\nlines", "two\r\nlines", "a\rb", "back\\slash", "#x", "", None, "'", '"', "\t"]
+    items = spark.createDataFrame([("bms", str(i), None, t, i) for i, t in enumerate(titles)], schemas.ITEM)
+    tables = {name: spark.createDataFrame([], schema) for name, schema in
+              (("player", schemas.PLAYER), ("record", schemas.RECORD), ("level", schemas.LEVEL), ("grade", schemas.GRADE))}
+    published.write_published(tables | {"item": items}, scratch)
+    rows = published.read_published(spark, scratch).collect()
+    assert {r.file for r in rows} == {"item.csv"}
+    assert sorted((r.fields for r in rows), key=lambda f: int(f[1])) == [
+        ["bms", str(i), "", t or "", str(i)] for i, t in enumerate(titles)]
+    # Any other reader of CSV gets the same, and every file has its header.
+    read = []
+    for part in glob.glob(f"{scratch}/item.csv/*.csv"):
+        with open(part, encoding="utf-8", newline="") as fh:
+            header, *body = csv.reader(fh)
+        assert header == ["type", "lr2_id", "lr2_hash", "title", "num_notes"]
+        read += body
+    assert sorted(read) == sorted(r.fields for r in rows)
+    with open(glob.glob(f"{scratch}/dan.csv/*.csv")[0], encoding="utf-8") as fh:
+        assert fh.read() == "lr2_id,dan_name,dan\n"
+
+
 def test_registry_document_empty_and_malformed(spark, scratch):
     empty_obj, empty_file, broken = (os.path.join(scratch, n) for n in ("a.json", "b.json", "c.json"))
     _write(empty_obj, "{}")

@@ -102,3 +102,18 @@ def test_lookup_answers_of_any_length(spark):
     rows = spark.createDataFrame([(f'["bms", "{long_id}"]',), (f'["bms", "{long_id}',), ('["bms", "a\\"b"]',)], "r string")
     got = [(x["status"], x["item_id"]) for x, in rows.select(parse_answer("r")).collect()]
     assert got == [("found", long_id), ("malformed", None), ("found", 'a"b')]
+
+
+def test_rejects_find_the_one_item_with_their_title(spark):
+    schema = "listing_pos long, catalog_name string, item_type string, item_id string, title string"
+    # Made-up titles.
+    resolved = spark.createDataFrame([
+        (1, "a", "bms", "1", "Night  Sky"), (2, "b", "bms", "1", " night sky"), (3, "a", "course", "1", "Dawn"),
+        (4, "a", "bms", "2", "dawn"), (5, "a", "bms", "3", " "), (6, "a", "bms", "4", None)], schema)
+    rejects = spark.createDataFrame([
+        (10, "c", None, "7", "NIGHT\n\tSKY "), (11, "c", None, None, "dawn"), (12, "c", "course", None, "dawn"),
+        (13, "c", "course", None, "night sky"), (14, "c", None, None, "  "), (15, "c", None, None, None)], schema)
+    got = {r.listing_pos: (r.candidates, r.match_type, r.match_id)
+           for r in registry.match_titles(rejects, resolved).collect()}
+    assert got == {10: (1, "bms", "1"), 11: (2, None, None), 12: (1, "course", "1"), 13: (0, None, None),
+                   14: (0, None, None), 15: (0, None, None)}
