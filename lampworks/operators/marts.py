@@ -60,6 +60,13 @@ def ladder_levels(levels: DataFrame) -> DataFrame:
         F.max(F.when(grade.isNull(), F.coalesce(F.col("level"), F.lit("<null>")))).alias("_bad"))
 
 
+def _checked_grade():
+    """A ladder item's grade; one whose level is not an integer fails the job."""
+    return F.when(F.col("_bad").isNotNull(),
+                  F.raise_error(F.concat(F.lit("ladder level is not an integer: "), F.col("_bad")))
+                  ).otherwise(F.col("_grade"))
+
+
 def ladder_grades(records: DataFrame, ladders: DataFrame, min_clear: int = PASS_CLEAR) -> DataFrame:
     """Per (player, ladder): the highest grade among passed ladder items.
 
@@ -67,11 +74,35 @@ def ladder_grades(records: DataFrame, ladders: DataFrame, min_clear: int = PASS_
     passed.  A passed item whose ladder level is not an integer fails the job.
     """
     passes = records.where(F.col("clear") >= min_clear).select(*KEY, "player_id")
-    checked = F.when(F.col("_bad").isNotNull(),
-                     F.raise_error(F.concat(F.lit("ladder level is not an integer: "), F.col("_bad")))
-                     ).otherwise(F.col("_grade"))
     return passes.join(ladders, KEY, "inner").groupBy("player_id", "ladder_name").agg(
-        F.max(checked).cast("int").alias("grade"))
+        F.max(_checked_grade()).cast("int").alias("grade"))
+
+
+def grade_promotions(records: DataFrame, ladders: DataFrame, since: str,
+                     min_clear: int = PASS_CLEAR) -> DataFrame:
+    """Players whose grade on a ladder is new or higher through rows landed at ``since`` or later.
+
+    Both grades come from one pass over the records, which need ``landed_at``.
+    """
+    passes = records.where(F.col("clear") >= min_clear).select(*KEY, "player_id", "landed_at")
+    earlier = F.col("landed_at") < F.lit(since).cast("timestamp_ntz")
+    return passes.join(ladders, KEY, "inner").groupBy("player_id", "ladder_name").agg(
+        F.max(F.when(earlier, _checked_grade())).cast("int").alias("grade_before"),
+        F.max(_checked_grade()).cast("int").alias("grade_now"),
+    ).where(F.col("grade_before").isNull() | (F.col("grade_before") < F.col("grade_now")))
+
+
+def pass_rate_by_grade(best: DataFrame, grades: DataFrame) -> DataFrame:
+    """Per (ladder, grade, item): players of that grade with a result, and how many passed.
+
+    ``best`` has one row per player and item.  A player with grades on several
+    ladders counts on each, one without a grade nowhere.
+    """
+    results = best.where(F.col("clear").isNotNull()).select(*KEY, "player_id", "clear")
+    passes = F.count(F.when(F.col("clear") >= PASS_CLEAR, 1))
+    return results.join(grades, "player_id").groupBy("ladder_name", "grade", *KEY).agg(
+        F.count(F.lit(1)).alias("players"), passes.alias("passes"),
+        (passes / F.count(F.lit(1))).alias("pass_share"))
 
 
 def grade_distribution(grades: DataFrame) -> DataFrame:

@@ -13,11 +13,14 @@ propose levels for listings that carry none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampworks.functions.clears import PASS_CLEAR
-from lampworks.functions.sizing import ITEM_TABLE_ROWS, broadcast_if_small
+from lampworks.functions.positions import with_position
+from lampworks.functions.sizing import ITEM_TABLE_ROWS, broadcast_if_small, frozen_side
 from lampworks.session import scratch_path
 
 KEY = ["item_type", "item_id"]
@@ -103,6 +106,41 @@ def _clamped(step, most: float = 2.0):
     return F.greatest(F.lit(-most), F.least(F.lit(most), step))
 
 
+# ---------------------------------------------------------------- recommendations
+
+# On the published scale 400 points make odds of ten to one.
+POINTS = 400 / math.log(10)
+
+
+def pass_chance(skill: str = "skill", difficulty: str = "difficulty"):
+    """Chance of a pass from a skill and a difficulty in points."""
+    return _sigmoid((F.col(skill) - F.col(difficulty)) / POINTS)
+
+
+def recommend_next(skills: DataFrame, difficulties: DataFrame, passed: DataFrame, n: int = 10) -> DataFrame:
+    """Per player with a skill, the ``n`` items not yet passed that a pass is likeliest on.
+
+    The likeliest items are the easiest for every player, so items are numbered
+    by difficulty once (ties by type and id) and a player's list is the first
+    ``n`` numbers missing among those passed.  Only a player's passes are
+    sorted; players never meet all items.  ``passed`` has distinct pairs.
+    """
+    ranked = with_position(difficulties.select(*KEY, "difficulty"), ["difficulty", *KEY], "_place")
+    ranked = frozen_side(ranked)
+    end = skills.select("player_id", F.lit(ranked.count() + 1).cast("long").alias("_place"))
+    places = passed.join(ranked, KEY).select("player_id", "_place").unionByName(end)
+    order = Window.partitionBy("player_id").orderBy("_place")
+    before = F.lag("_place", 1, 0).over(order)
+    gaps = places.select("player_id", "_place", before.alias("_before"),
+                         (before - F.row_number().over(order) + 1).alias("_listed"))
+    room = F.least(F.col("_place") - F.col("_before") - 1, n - F.col("_listed"))
+    open_places = gaps.where(room > 0).select(
+        "player_id", "_listed", F.posexplode(F.sequence(F.col("_before") + 1, F.col("_before") + room)).alias("_i", "_place"))
+    return (open_places.join(ranked, "_place").join(skills.select("player_id", "skill"), "player_id")
+            .select("player_id", (F.col("_listed") + F.col("_i") + 1).cast("int").alias("rank"), *KEY,
+                    pass_chance().alias("pass_chance")))
+
+
 # ---------------------------------------------------------------- level model
 
 LEVEL_NUMBER = r"(-?\d+(?:\.\d+)?)"

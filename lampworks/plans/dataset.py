@@ -14,6 +14,7 @@ from lampworks import schemas
 from lampworks.functions.sizing import frozen_side
 from lampworks.operators import marts, rankings
 from lampworks.plans.build import LeaderboardBuild
+from lampworks.sources.published import read_published, write_published
 
 KEY = ["item_type", "item_id"]
 
@@ -73,6 +74,15 @@ def publish_grade_table(spark: SparkSession, data_dir: str, output_dir: str | No
     return _published(spark, data_dir, output_dir, "grades", schemas.GRADE)
 
 
+def publish_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole aggregation with its five tables also written as CSV files
+    under their published names, in ``csv`` beside the other tables; returns
+    the rows of those files as read back."""
+    build = LeaderboardBuild(spark, data_dir, output_dir)
+    write_published(build.publish_all(), build._path("csv"))
+    return read_published(spark, build._path("csv"))
+
+
 # ---------------------------------------------------------------- items
 
 def _plain(spark, data_dir) -> LeaderboardBuild:
@@ -122,6 +132,19 @@ def ladder_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.grade_distribution(LeaderboardBuild(spark, data_dir).grades)
 
 
+def grade_promotions(spark: SparkSession, data_dir: str, since: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Players whose ladder grade is new or has risen through pages landed since a time (UTC)."""
+    build = LeaderboardBuild(spark, data_dir)
+    rows = rankings.conform_rankings(build.tables.ranking_rows, build.tables.ranking_detail_rows, keep=["landed_at"])
+    return marts.grade_promotions(rows, build.ladder_levels, since)
+
+
+def item_pass_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ladder grade and listed item: players of that grade with a result, and the share who passed."""
+    build = LeaderboardBuild(spark, data_dir)
+    return marts.pass_rate_by_grade(rankings.best_records(build.landed), build.grades)
+
+
 # ---------------------------------------------------------------- catalogs x players
 
 def player_catalog_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,24 @@ def test_level_model_beats_constant_on_held_out_items(spark):
     model_err = np.mean([abs(r.predicted_level - r.level_number) for r in pred])
     const_err = np.mean([abs(mean - r.level_number) for r in pred])
     assert model_err < 0.6 * const_err
+
+
+def test_recommendations_are_the_easiest_items_not_passed(spark):
+    rnd = random.Random(3)
+    # Items 0 to 29 with ties in difficulty; player 0 passed nothing, player 1 all but two, player 9 has no skill.
+    difficulty = {("bms", f"{i:02}"): float(i // 3 * 50) for i in range(30)}
+    passed = {1: set(list(difficulty)[2:28]), 2: set(rnd.sample(list(difficulty), 12)), 3: set(difficulty), 9: set()}
+    passed[2].add(("bms", "unrated"))
+    skills = {0: 0.0, 1: 400.0, 2: -100.0, 3: 10.0}
+    got = rating.recommend_next(
+        spark.createDataFrame(list(skills.items()), "player_id long, skill double"),
+        spark.createDataFrame([(*k, d) for k, d in difficulty.items()], "item_type string, item_id string, difficulty double"),
+        spark.createDataFrame([(*k, p) for p, done in passed.items() for k in done],
+                              "item_type string, item_id string, player_id long"), n=5).collect()
+    want = {}
+    for player, skill in skills.items():
+        left = sorted((d, k) for k, d in difficulty.items() if k not in passed.get(player, ()))
+        for rank, (d, k) in enumerate(left[:5], start=1):
+            want[player, rank] = (*k, round(1 / (1 + 10 ** ((d - skill) / 400)), 9))
+    assert {(r.player_id, r["rank"]): (r.item_type, r.item_id, round(r.pass_chance, 9)) for r in got} == want
+    assert len(got) == len(want)
