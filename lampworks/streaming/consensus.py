@@ -38,10 +38,14 @@ def run_note_consensus(spark: SparkSession, data_dir: str, out: str,
               .groupBy(*KEY, "num_notes").agg(F.count(F.lit(1)).cast("long").alias("votes")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         snapshots.upsert(spark, tally_dir, batch, KEY + ["num_notes"], batch_id)
         touched = batch.select(*KEY).distinct()
         tally = snapshots.latest(spark, tally_dir, TALLY_SCHEMA).join(touched, KEY, "left_semi")
-        snapshots.upsert(spark, result_dir, votes.winner(tally, KEY, "num_notes"), KEY, batch_id)
+        winners = votes.winner(tally, KEY, "num_notes").persist()
+        snapshots.upsert(spark, result_dir, winners, KEY, batch_id)
+        winners.unpersist()
+        batch.unpersist()
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", os.path.join(out, "_checkpoint")))

@@ -33,7 +33,9 @@ def run_grade_updates(spark: SparkSession, data_dir: str, out: str,
     grade_dir = os.path.join(out, "grade")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         snapshots.upsert(spark, grade_dir, batch, GRADE_KEY, batch_id)
+        batch.unpersist()
 
     writer = (grades.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", os.path.join(out, "_checkpoint")))

@@ -1,9 +1,10 @@
-"""Versioned table snapshots for upserts from streaming micro-batches.
+"""Versioned tables for upserts from streaming micro-batches.
 
-Each micro-batch writes a complete new version named by its batch id; a
-replayed batch (after a restart) rewrites the same version from the same
-previous one, so upserts are idempotent.  Readers take the newest complete
-version.
+Rows are dealt to buckets by the hash of their key.  Each micro-batch writes a
+new version, named by its batch id, of only the buckets that hold changed keys;
+a replayed batch (after a restart) rewrites the same version from the same
+earlier ones, so upserts are idempotent.  Readers take each bucket's newest
+complete version.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
+BUCKETS = 64
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
@@ -33,18 +36,41 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
-def latest(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest complete version (older than ``before`` if given), or an
-    empty table."""
-    vs = [v for v in versions(spark, path) if before is None or v < before]
-    if not vs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(path, f"v={vs[-1]}"))
+def bucket_folders(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """The folder with the newest complete version of each bucket (older than ``before`` if given)."""
+    jvm = spark.sparkContext._jvm
+    found = {}
+    for version in versions(spark, path):
+        if before is None or version < before:
+            folder = jvm.org.apache.hadoop.fs.Path(path, f"v={version}")
+            fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if name.startswith("_bucket="):
+                    found[int(name.partition("=")[2])] = status.getPath().toString()
+    return found
+
+
+def _read(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table as the newest complete versions have it, or an empty one."""
+    return _read(spark, list(bucket_folders(spark, path).values()), schema)
 
 
 def upsert(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Write version ``batch_id``: the previous version with ``changes``
-    replacing rows of the same keys."""
-    current = latest(spark, path, changes.schema, before=batch_id)
-    merged = current.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
-    merged.write.mode("overwrite").parquet(os.path.join(path, f"v={batch_id}"))
+    """Write version ``batch_id`` of the buckets that ``changes`` touches, with
+    ``changes`` replacing rows of the same keys.  ``changes`` is read several
+    times: persist it if it is dear to compute."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    touched = {row[0] for row in changes.select(bucket).distinct().collect()}
+    folders = bucket_folders(spark, path, before=batch_id)
+    current = _read(spark, [folder for b, folder in folders.items() if b in touched], changes.schema)
+    # Null is a key value like any other.
+    replaced = changes.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+    merged = current.join(replaced, same, "left_anti").unionByName(changes)
+    (merged.withColumn("_bucket", bucket).repartition("_bucket")
+     .write.mode("overwrite").partitionBy("_bucket").parquet(os.path.join(path, f"v={batch_id}")))

@@ -5,11 +5,12 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import StructType
 
 import compare
 from lampworks.plans import oracle
 from lampworks.sources.tables import LandedTables, table_path
-from lampworks.streaming import consensus, grades, ingest
+from lampworks.streaming import consensus, grades, ingest, snapshots
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +43,29 @@ def test_ingest_survives_stop_and_restart(spark, landing, scratch):
     assert compare.diff(compare.spark_rows(got), want) == ""
 
 
+def test_upserts_rewrite_only_touched_buckets(spark, scratch):
+    def change(rows, batch_id):
+        snapshots.upsert(spark, scratch, spark.createDataFrame(rows, schema), ["k"], batch_id)
+
+    schema = StructType.fromDDL("k long, v string")
+    change([(k, "old") for k in range(500)], 0)
+    before = snapshots.bucket_folders(spark, scratch)
+    want = Counter({(k, "new" if k == 7 else "old"): 1 for k in range(500)})
+    for _ in range(2):  # a replayed batch changes nothing
+        change([(7, "new")], 1)
+        after = snapshots.bucket_folders(spark, scratch)
+        assert after.keys() == before.keys() and sum(after[b] != before[b] for b in before) == 1
+        assert _rows(snapshots.latest(spark, scratch, schema)) == want
+    change([], 2)
+    assert _rows(snapshots.latest(spark, scratch, schema)) == want
+    for batch_id, value in ((3, "first"), (4, "second")):
+        change([(None, value)], batch_id)
+    assert _rows(snapshots.latest(spark, scratch, schema)) == want + Counter([(None, "second")])
+
+
 def test_note_consensus_survives_restart(spark, landing, scratch):
     consensus.run_note_consensus(spark, landing, scratch, max_files_per_trigger=1, stop_after_batches=2)
     consensus.run_note_consensus(spark, landing, scratch, max_files_per_trigger=2)
-    from lampworks.streaming import snapshots
     got = snapshots.latest(spark, os.path.join(scratch, "consensus"), consensus.RESULT_SCHEMA)
     want = compare.duck_rows(oracle.load("consensus_note_counts"), landing)
     assert compare.diff(compare.spark_rows(got), want) == ""
@@ -53,7 +73,6 @@ def test_note_consensus_survives_restart(spark, landing, scratch):
 
 def test_grades_survive_restart_and_never_decrease(spark, landing, scratch):
     from lampworks import schemas
-    from lampworks.streaming import snapshots
     grades.run_grade_updates(spark, landing, scratch, max_files_per_trigger=1, stop_after_batches=2)
     early = {(r.player_id, r.ladder_name): r.grade for r in
              snapshots.latest(spark, os.path.join(scratch, "grade"), schemas.GRADE).collect()}
