@@ -229,30 +229,19 @@ PAGE_PATH = r"^(.*)/([^/]*)/([^/]*)/([^/]*)$"
 
 def repeated_row_audit(df: DataFrame, route: str) -> DataFrame:
     """One data-quality row for one route's landed table."""
-    # Each measure is a grouped count; the three one-row results are stacked
-    # as (measure, value) rows and folded into one row by a global aggregate.
-    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    measures = [
-        exact.select(F.lit("total_rows").alias("m"), F.col("_n").alias("v")),
-        exact.select(F.lit("distinct_rows").alias("m"), F.lit(1).cast("long").alias("v")),
-        df.groupBy(*KEY, "player_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-          .select(F.lit("multi_player_items").alias("m"), F.lit(1).cast("long").alias("v")),
-        df.groupBy("file_name", *KEY).agg(F.count(F.lit(1)).alias("_n"))
-          .select(*KEY, F.regexp_extract("file_name", r"^(.*)/[^/]*/[^/]*/[^/]*$", 1).alias("_p"))
-          .groupBy(*KEY).agg(F.countDistinct("_p").alias("_np")).where(F.col("_np") >= 2)
-          .select(F.lit("recollected_items").alias("m"), F.lit(1).cast("long").alias("v")),
-    ]
-    stacked = measures[0]
-    for m in measures[1:]:
-        stacked = stacked.unionByName(m)
-
-    def total(name):
-        return F.coalesce(F.sum(F.when(F.col("m") == name, F.col("v"))), F.lit(0)).cast("long")
-
-    return stacked.agg(total("total_rows").alias("total_rows"),
-                       total("distinct_rows").alias("distinct_rows"),
-                       total("multi_player_items").alias("multi_player_items"),
-                       total("recollected_items").alias("recollected_items")).select(
+    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    # An item was collected again if its pages lie in more than one folder.
+    folder = F.regexp_extract("file_name", r"^(.*)/[^/]*/[^/]*/[^/]*$", 1)
+    items = (df.groupBy(*KEY, "player_id")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(folder).alias("_low"), F.max(folder).alias("_high"))
+             .groupBy(*KEY).agg(F.count_if(F.col("_n") > 1).alias("_repeats"),
+                                (F.min("_low") < F.max("_high")).alias("_again"))
+             .agg(F.sum("_repeats").alias("multi_player_items"), F.count_if("_again").alias("recollected_items")))
+    measures = ["total_rows", "distinct_rows", "multi_player_items", "recollected_items"]
+    # Two rows with half of the measures each, folded into one.
+    return exact.unionByName(items, allowMissingColumns=True).agg(
+        *[F.coalesce(F.max(m), F.lit(0)).cast("long").alias(m) for m in measures]).select(
         F.lit(route).alias("route"), "total_rows", "distinct_rows",
         (F.col("total_rows") - F.col("distinct_rows")).alias("exact_repeats"),
         "multi_player_items", "recollected_items")

@@ -202,8 +202,10 @@ class LeaderboardBuild:
     def item_table(self) -> DataFrame:
         """Survivor items with their voted note count.  Votes of an item only
         involve its own rows, so they are tallied from all landed rows before
-        any join, and only per-item tables meet."""
-        voted = rankings.consensus_note_counts(self.conformed)
+        any join, and only per-item tables meet.  A written copy of the listed
+        rows serves as well and spares the raw tables a scan."""
+        rows = self.conformed if self._landed_table is None else self._landed_table
+        voted = rankings.consensus_note_counts(rows)
         return marts.attach_note_counts(self.items, voted, how="inner")
 
     @cached_property

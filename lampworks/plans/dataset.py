@@ -124,7 +124,9 @@ def ladder_grade(spark: SparkSession, data_dir: str, ladder: str = "SP Ladder 20
 
 def item_play_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, players and pass share per listed item."""
-    return rankings.item_play_stats(LeaderboardBuild(spark, data_dir).records)
+    build = LeaderboardBuild(spark, data_dir)
+    # Aggregated first, so that a hot item is one row by the time it meets the listed items.
+    return rankings.item_play_stats(build.conformed).join(build.listed_keys, KEY, "left_semi")
 
 
 def ladder_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +144,8 @@ def grade_promotions(spark: SparkSession, data_dir: str, since: str = "2020-01-0
 def item_pass_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ladder grade and listed item: players of that grade with a result, and the share who passed."""
     build = LeaderboardBuild(spark, data_dir)
-    return marts.pass_rate_by_grade(rankings.best_records(build.landed), build.grades)
+    rates = marts.pass_rate_by_grade(rankings.best_records(build.conformed), build.grades)
+    return rates.join(build.listed_keys, KEY, "left_semi").select(*rates.columns)
 
 
 # ---------------------------------------------------------------- catalogs x players
@@ -167,7 +170,7 @@ def catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_players_per_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct players and exact records per catalog."""
     build = LeaderboardBuild(spark, data_dir)
-    return marts.approx_players_per_catalog(build.levels, build.records)
+    return marts.approx_players_per_catalog(build.levels, build.conformed)
 
 
 def catalog_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:

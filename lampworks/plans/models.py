@@ -51,7 +51,7 @@ def level_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed level numbers for listings whose level carries no number,
     from a model fitted on the listings that do."""
     build = LeaderboardBuild(spark, data_dir)
-    features = rating.item_clear_features(rankings.best_records(build.landed)).checkpoint(eager=True)
+    features = rating.item_clear_features(rankings.best_records(build.conformed)).checkpoint(eager=True)
     levels = build.levels
     model = rating.fit_level_model(levels, features)
     unlabelled = levels.where(rating.level_number().isNull())

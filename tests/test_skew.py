@@ -12,7 +12,7 @@ from lampworks.sources.tables import LandedTables, table_path
 
 SKEW_SENSITIVE = ["consensus_note_counts", "best_record_per_player_item", "item_leaderboard_top10",
                   "item_score_rate_median", "publish_record_table", "publish_grade_table",
-                  "latest_collection_records", "record_score_rates", "item_clear_lamps"]
+                  "item_play_stats", "item_pass_rate_by_grade", "latest_collection_records", "record_score_rates", "item_clear_lamps"]
 
 
 @pytest.fixture(scope="module")
