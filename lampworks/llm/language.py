@@ -169,6 +169,15 @@ def held_out(key):
     return F.crc32(key.cast("string")) % 4 == 2
 
 
+def learned_trees(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  lang_col: str = "lang") -> ContextTrees | None:
+    """The context trees of the documents that are not held out and whose language is given; None without any."""
+    given = ~held_out(docs[id_col]) & (docs[lang_col] != UNKNOWN)
+    counts = count_contexts(docs.where(given).select(
+        docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].alias("lang")))
+    return ContextTrees.fit(counts) if len(counts) else None
+
+
 def language_udf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"):
     """A column function from text to ``struct<lang_pred, score>``, trained on ``docs``.
 
@@ -176,9 +185,11 @@ def language_udf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     learned from.  With none of them every text is ``und``.
     """
     short_batches(docs)
-    counts = count_contexts(docs.where(~held_out(docs[id_col]) & docs[lang_col].isNotNull()).select(
-        docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].alias("lang")))
-    trees = docs.sparkSession.sparkContext.broadcast(ContextTrees.fit(counts) if len(counts) else None)
+    return _identifier(docs.sparkSession, learned_trees(docs, id_col, text_col, lang_col))
+
+
+def _identifier(spark: SparkSession, learned: ContextTrees | None):
+    trees = spark.sparkContext.broadcast(learned)
 
     @pandas_udf("lang_pred string, score double")
     def identified(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -191,9 +202,19 @@ def language_udf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Drop the documents whose text is in no language: null, or without letters."""
-    found = language_udf(docs)(docs["text"])["lang_pred"]
-    return docs.where(found != UNKNOWN)
+    """Drop the documents whose text is in no language: null, or without letters.
+
+    Where no document's language is given, every text with letters stays.
+    """
+    @pandas_udf("boolean")
+    def has_letters(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(letters(t)) for t in texts], dtype=bool)
+
+    short_batches(docs)
+    learned = learned_trees(docs)
+    if learned is None:
+        return docs.where(has_letters(docs["text"]))
+    return docs.where(_identifier(docs.sparkSession, learned)(docs["text"])["lang_pred"] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lampworks.llm import language, quality, toxicity
@@ -59,6 +60,13 @@ def test_languages_are_told_apart(spark, odd_docs, no_docs):
     assert language.in_known_language(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_given_languages_stay(odd_docs, label):
+    kept = language.in_known_language(odd_docs.withColumn("lang", F.lit(label).cast("string"))).select("text").collect()
+    want = [r.text for r in odd_docs.select("text").collect() if re.search(r"[^\W\d_]", r.text or "")]
+    assert sorted(r.text for r in kept) == sorted(want) and want
+
+
 def test_toxic_texts_score_high(spark, odd_docs):
     schema = "doc_id long, text string, lang string, toxic int"
     model = toxicity.fit_toxicity(spark.createDataFrame(list(_texts(300)), schema))
