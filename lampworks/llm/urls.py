@@ -24,7 +24,6 @@ from lampworks.llm.storage import read_landed, short_batches, written
 
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
-VOCABULARY = 50_000  # the most frequent words make up the unigram model
 LONGEST_WORD = 20
 TOKEN_BUCKETS = 1 << 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -56,26 +55,44 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return F.coalesce(*[F.when(fits(rule), F.lit(rule)) for rule in ordered], F.lit(None).cast("string"))
 
 
-def page_words(pages: DataFrame, limit: int = VOCABULARY) -> dict[str, int]:
-    """The ``limit`` most frequent words of all pages, with their counts."""
+def page_words(pages: DataFrame) -> DataFrame:
+    """Every ``word`` of the pages, with the times ``n`` that it occurs."""
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             words: Counter[str] = Counter()
             for source in frame["html"]:
                 words.update(re.findall(r"[a-z]+", _TAGS.sub(" ", source or "").lower()))
             short = {w: n for w, n in words.items() if len(w) <= LONGEST_WORD}
-            yield pd.DataFrame({"word": list(short), "n": list(short.values())})
+            if short:
+                yield pd.DataFrame({"word": list(short), "n": list(short.values())})
 
-    top = (pages.select("html").mapInPandas(counted, "word string, n long")
-           .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit))
-    return {r["word"]: r["n"] for r in top.collect()}
+    return (pages.select("html").mapInPandas(counted, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def host_words(hosts: DataFrame, words: DataFrame) -> HostWords:
+    """A splitter for the names in ``hosts`` (column ``host``) by the counts of all ``words``.
+
+    It holds the words that occur somewhere in a name; no other can be part of a split.
+    """
+    names = hosts.select("host").distinct().select(
+        F.explode(F.regexp_extract_all("host", F.lit("[a-z]+"), 0)).alias("name")).distinct()
+    starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
+    parts = starts.select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1)),
+        lambda size: F.substring("name", F.col("start"), size))).alias("word")).distinct()
+    total = words.agg(F.sum("n")).first()[0] or 0
+    return HostWords({r["word"]: r["n"] for r in words.join(parts, "word").collect()}, total)
 
 
 class HostWords:
-    """Splits names into words by the likeliest path through a unigram model."""
+    """Splits names into words by the likeliest path through a unigram model.
+
+    ``total`` is the number of words counted, if ``counts`` holds only some of them.
+    """
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self._cost = {w: math.log(total / n) for w, n in counts.items()}
         self._unknown = math.log(total * 10)
         self._split: dict[str, list[str]] = {}
@@ -118,15 +135,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     """
     short_batches(pages)
     spark = pages.sparkSession
-    words = spark.sparkContext.broadcast(page_words(pages))
     urls = written(pages.select("page_id", url_host(pages["url"]).alias("host"), url_path(pages["url"]).alias("path")),
                    "urls")
+    words = spark.sparkContext.broadcast(host_words(urls, written(page_words(pages), "page-words")))
     actions = F.create_map(*[F.lit(x) for action, rule in rules for x in (rule, action)])
     ruled = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = ruled.withColumn("verdict", F.when(F.col("rule").isNotNull(), actions[F.col("rule")]))
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        splitter = HostWords(words.value)
+        splitter = words.value
         for frame in frames:
             for verdict, rows in frame.groupby("verdict"):
                 found = Counter(b for h, p in zip(rows["host"], rows["path"]) for b in _buckets(splitter.tokens(h, p)))
@@ -140,7 +157,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
 
     @pandas_udf("double")
     def blocked(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        splitter, (offset, weights) = HostWords(words.value), shared.value
+        splitter, (offset, weights) = words.value, shared.value
         for hosts, paths in parts:
             logits = [offset + weights[_buckets(splitter.tokens(h, p))].sum() for h, p in zip(hosts, paths)]
             yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -30, 30))), dtype=float)
