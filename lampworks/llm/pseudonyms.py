@@ -75,6 +75,15 @@ def _card(text: str, key: bytes) -> str | None:
     return _spread(payload + luhn_digit(payload), text)
 
 
+def _account(text: str) -> str | None:
+    """The start of ``text`` that is as long as its country's account numbers; None if it ends within a word."""
+    size = _IBAN_LENGTHS.get(text[:2])
+    if not size:
+        return text
+    found = re.match(rf"(?: ?[A-Z0-9]){{{size}}}(?![A-Z0-9])", text)
+    return found and found[0]
+
+
 def _iban(text: str, key: bytes) -> str | None:
     account = text.replace(" ", "")
 
@@ -89,11 +98,19 @@ def _iban(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
+    def range_of(number: str) -> int:
+        return (number[0] > "0") + (number[0] > "5")
+
     digits = re.sub(r"\D", "", text)
-    country = (1 if digits[0] == "1" else 2) if text[0] == "+" else 0
-    if not 7 <= len(digits) - country <= 13:
+    abroad = text[0] == "+"
+    # The country code stays, or the 0 that national numbers start with.
+    kept = (1 if digits[0] == "1" else 2) if abroad else int(digits[0] == "0")
+    number = digits[kept:]
+    if not 7 <= len(number) <= 13:
         return None
-    return _spread(digits[:country] + permuted(digits[country:], key, f"phone {digits[:country]}"), text)
+    # National formats differ in the first digit, so it stays in its range.
+    new = permuted_until(number, key, f"phone {digits[:kept]}", lambda v: abroad or range_of(v) == range_of(number))
+    return _spread(digits[:kept] + new, text)
 
 
 def _social_security(text: str, key: bytes) -> str | None:
@@ -116,6 +133,10 @@ def _address(text: str, key: bytes) -> str | None:
 def _date(text: str, key: bytes) -> str | None:
     mark = re.search(r"\D", text)[0]
     order = {"-": "ymd", ".": "dmy", "/": "mdy"}[mark]
+    # With slashes the day comes first if it can be no month; it then stays above 12.
+    day_first = mark == "/" and int(text[:2]) > 12
+    if day_first:
+        order = "dmy"
     parts = dict(zip(order, map(int, text.split(mark))))
     try:
         day = date(parts["y"], parts["m"], parts["d"]).toordinal() - _FIRST_DAY
@@ -123,7 +144,8 @@ def _date(text: str, key: bytes) -> str | None:
         return None
     if not 0 <= day < _DAYS:
         return None
-    day = int(permuted_until(f"{day:05}", key, "date", lambda v: int(v) < _DAYS))
+    day = int(permuted_until(f"{day:05}", key, "date", lambda v: int(v) < _DAYS and (
+        not day_first or date.fromordinal(int(v) + _FIRST_DAY).day > 12)))
     new = date.fromordinal(day + _FIRST_DAY)
     return mark.join({"y": f"{new.year}", "m": f"{new.month:02}", "d": f"{new.day:02}"}[c] for c in order)
 
@@ -135,11 +157,21 @@ _NUMBERS = {
     "social_security": (r"\d{3}-\d{2}-\d{4}", _social_security),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}"
-              r"|\d{3}-\d{3}-\d{4}", _phone),
+              r"|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+              # French, then British and German, then Spanish numbers.
+              r"|0[1-9](?:[ .-]?\d{2}){4}"
+              r"|0[1-9]\d{8,9}|(?:0[1-9]\d{1,3}(?: ?[/-] ?| )|\(0[1-9]\d{1,3}\) ?)\d{3,8}(?:[ -]\d{2,8}){0,3}"
+              r"|[6-9]\d{2}(?: \d{3} \d{3}|-\d{3}-\d{3}|(?:[ -]\d{2}){3})", _phone),
 }
 _NUMBER = {kind: re.compile(rf"(?:{pattern}){_END}") for kind, (pattern, _) in _NUMBERS.items()}
 _NUMBER_START = re.compile(r"(?<![\w.+-])[0-9+(](?=[0-9.])|(?<=[=:][\"'])[0-9+](?=[0-9])")
-_IBAN = re.compile(rf"{_EDGE}[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}")
+# What follows an account number can look like a part of it, so candidates may overlap.
+_IBAN = re.compile(rf"{_EDGE}(?=([A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?){_END})")
+_IBAN_LENGTHS = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@[\w-]+(?:\.[\w-]+)+")
 _SECRET = re.compile(r"[=:]\s*[\"']?([A-Za-z0-9_+/.-]{8,})")
 _SECRET_NAME = re.compile(r"(?:password|passwd|pwd|token|secret|key)[\"']?\s*\Z", re.I)
@@ -156,9 +188,10 @@ def _found(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
                 yield hit.start(), hit.end(), kind, new
                 break
     for hit in _IBAN.finditer(text):
-        new = _iban(hit[0], key)
+        account = _account(hit[1])
+        new = account and _iban(account, key)
         if new:
-            yield hit.start(), hit.end(), "iban", new
+            yield hit.start(), hit.start() + len(account), "iban", new
     if "@" in text:
         for hit in _EMAIL.finditer(text):
             yield hit.start(1), hit.end(1), "email", permuted(hit[1], key, "email")
