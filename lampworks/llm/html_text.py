@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,12 +26,16 @@ _MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_HIDDEN = re.compile(r"\btype\s*=\s*[\"']?hidden\b", re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article body div main section td".split())
-_DROPPED_TAGS = frozenset("nav header footer aside form button select dialog menu head".split())
+_DROPPED_TAGS = frozenset("nav header footer aside button select dialog menu head".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta".split())
+# Up to so many characters beside a control of a form are its label.
+LABEL_CHARS = 100
 # Words in a class, id or role that mark what is not part of an article.
 _DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -54,6 +59,7 @@ class Element:
     dropped: bool
     first: int  # of the blocks inside it
     last: int = -1
+    form: Element | None = None  # the outermost form around it, or itself
 
 
 @dataclass
@@ -64,6 +70,10 @@ class Page:
     dropped: list[bool] = field(default_factory=list)
     containers: list[Element] = field(default_factory=list)
 
+    def kept_before(self) -> list[int]:
+        """For each block, and the end, the length of the kept text before it."""
+        return [0, *accumulate(0 if d else len(b) for b, d in zip(self.blocks, self.dropped))]
+
 
 def _labels(rest: str) -> list[list[str]]:
     """Each class, id and role of a tag as its words in lower case, without digits."""
@@ -92,13 +102,18 @@ def parse(source: str | None) -> Page:
     page, source = Page(), source or ""
     stack = [Element("", "", False, 0)]
     text: list[str] = []
+    forms: list[Element] = []
+    labelled = False  # whether the open block holds a label
 
-    def end_block() -> None:
+    def end_block(control: bool = False) -> None:
+        nonlocal labelled
         block = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if block:
+            label = stack[-1].form and (control or labelled) and len(block) <= LABEL_CHARS
             page.blocks.append(block)
-            page.dropped.append(stack[-1].dropped)
+            page.dropped.append(stack[-1].dropped or bool(label))
+        labelled = False
 
     def leave(depth: int) -> None:
         while len(stack) > depth:
@@ -117,8 +132,9 @@ def parse(source: str | None) -> Page:
         if tag in _INLINE:
             if tag == "br":
                 text.append(" ")
+            labelled |= tag == "label"
             continue
-        end_block()
+        end_block(tag == "input" and not _HIDDEN.search(mark["rest"]))
         if mark["close"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
@@ -126,18 +142,38 @@ def parse(source: str | None) -> Page:
             continue
         while stack[-1].tag in _ENDS_WITH and tag in _ENDS_WITH[stack[-1].tag]:
             leave(len(stack) - 1)
+        if stack[-1].tag == "head" and tag not in _IN_HEAD:
+            leave(len(stack) - 1)
         if tag in _EMPTY:
             continue
         labels = _labels(mark["rest"])
         dropped = stack[-1].dropped or _is_boilerplate(tag, labels)
         path = f"{stack[-1].path}/{'.'.join([tag, *sorted({'-'.join(words) for words in labels})])}"
-        stack.append(Element(tag, path, dropped, len(page.blocks)))
+        element = Element(tag, path, dropped, len(page.blocks), form=stack[-1].form)
+        if tag == "form" and not element.form:
+            element.form = element
+            forms.append(element)
+        stack.append(element)
     text.append(source[at:] if not source[at:].startswith("<") else "")
     end_block()
     leave(0)
+    _drop_forms(page, forms)
     return page
 
 
+def _drop_forms(page: Page, forms: list[Element]) -> None:
+    """Drop the forms of a page, but not one around its article or most of its text."""
+    kept = page.kept_before()
+    for form in forms:
+        inside = kept[form.last] - kept[form.first]
+        article = any(e.form is form and e.tag in ("article", "main") and kept[e.last] > kept[e.first]
+                      for e in page.containers)
+        if not article and 2 * inside <= kept[-1]:
+            page.dropped[form.first:form.last] = [True] * (form.last - form.first)
+            form.dropped = True
+    page.containers = [e for e in page.containers if not (e.form and e.form.dropped)]
+
+
 def best_container(page: Page) -> tuple[str, int]:
     """The path of the page's best container and the length of its text; ("", 0) without any.
 
