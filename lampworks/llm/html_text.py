@@ -2,18 +2,20 @@
 
 A page votes for the container that holds most of its plain text, named by a
 generalised path of tags and classes.  Votes are summed per host in Spark, and
-each page is then extracted from the best-voted path it has.
+each page is then extracted from the best-voted path that holds a main share of
+its text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -190,31 +192,33 @@ def best_container(page: Page) -> tuple[str, int]:
     return found
 
 
-def main_text(page: Page, path: str | None) -> str:
-    """The kept blocks under ``path``, or under the page's own best container where it has none."""
-    inside = [e for e in page.containers if e.path == path]
-    if not inside:
-        own = best_container(page)[0]
-        inside = [e for e in page.containers if e.path == own]
-    chosen = sorted({i for e in inside for i in range(e.first, e.last) if not page.dropped[i]})
-    return "\n\n".join(page.blocks[i] for i in chosen)
+def text_choices(page: Page) -> dict[str, list[tuple[int, int]]]:
+    """The paths that a page's text can come from, with the runs of kept blocks under each.
+
+    These are the page's best container and every path that holds at least
+    half of its kept text.  A run is its first block, counted from 1 over the
+    kept blocks, and their number.
+    """
+    own, kept = best_container(page)[0], page.kept_before()
+    number = [0, *accumulate(not d for d in page.dropped)]
+    chars, runs = Counter(), {}
+    for e in page.containers:
+        chars[e.path] += kept[e.last] - kept[e.first]
+        runs.setdefault(e.path, []).append((number[e.first] + 1, number[e.last] - number[e.first]))
+    return {path: runs[path] for path, n in chars.items() if n and (path == own or 2 * n >= kept[-1])}
 
 
 def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1))
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """``host`` and the container ``path`` that most pages of the host vote for."""
-    @pandas_udf("path string, chars long")
-    def vote(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([best_container(parse(p)) for p in pages], columns=["path", "chars"])
-
-    votes = (pages.select(host_of(pages["url"]).alias("host"), vote(pages["html"]).alias("vote"))
-             .where("vote.chars > 0").groupBy("host", "vote.path")
-             .agg(F.count(F.lit(1)).alias("pages"), F.sum("vote.chars").alias("chars")))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), F.desc("chars"), "path"))
-    return votes.withColumn("_rank", rank).where("_rank = 1").select("host", "path")
+def best_voted(parts: DataFrame) -> DataFrame:
+    """For each ``host`` and set of ``paths`` to choose from, the ``path`` that most of the host's pages vote for."""
+    votes = (parts.where("chars > 0").groupBy("host", F.col("own").alias("path"))
+             .agg(F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars")))
+    choices = parts.select("host", "paths").distinct().select("host", "paths", F.explode("paths").alias("path"))
+    return (choices.join(votes, ["host", "path"]).groupBy("host", "paths")
+            .agg(F.min_by("path", F.struct(-F.col("pages"), -F.col("chars"), F.col("path"))).alias("path")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -224,15 +228,24 @@ def extract_text(pages: DataFrame) -> DataFrame:
     holds nothing but boilerplate, gives an empty text; pages with a null url
     vote together.
     """
-    @pandas_udf("string")
-    def extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(parse(p), path) for p, path in zip(pages, paths)], dtype=object)
+    @pandas_udf("own string, chars long, blocks array<string>, paths array<string>, "
+                "runs array<array<struct<first:int,size:int>>>")
+    def divided(pages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for page in map(parse, pages):
+            choices = text_choices(page)
+            rows.append((*best_container(page), [b for b, d in zip(page.blocks, page.dropped) if not d], list(choices),
+                         [[{"first": a, "size": n} for a, n in runs] for runs in choices.values()]))
+        return pd.DataFrame(rows, columns=["own", "chars", "blocks", "paths", "runs"])
 
     short_batches(pages)
-    paths = small_side(written(host_paths(pages), "host-paths"))
-    texts = (pages.select("page_id", "url", "html", host_of(pages["url"]).alias("host"))
-             .join(paths, "host", "left").select("page_id", "url", extract("html", "path").alias("text")))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    parts = written(pages.select("page_id", "url", host_of(pages["url"]).alias("host"), divided(pages["html"]).alias("parts"))
+                    .select("page_id", "url", "host", "parts.*"), "page-parts")
+    runs = F.get("runs", F.array_position("paths", F.col("path")).cast("int") - 1)
+    blocks = F.flatten(F.transform(runs, lambda run: F.slice("blocks", run["first"], run["size"])))
+    return (parts.join(small_side(written(best_voted(parts), "page-paths")), ["host", "paths"], "left")
+            .select("page_id", "url", F.coalesce(F.array_join(blocks, "\n\n"), F.lit("")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
