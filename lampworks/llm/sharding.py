@@ -136,9 +136,14 @@ def shard_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("group"),
         F.monotonically_increasing_id().alias("row")), "shard-rows")
     capacities = shard_capacities(rows.count(), shards)
-    groups = rows.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    groups = written(rows.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shard-groups")
+    # The few large groups find their rows where those lie; only rows of the others are shuffled by group.
+    large = small_side(written(groups.where(F.col("members") > SALTED_ROWS).select("group", F.lit(True).alias("large")),
+                               "shard-groups"))
+    marked = rows.join(large, "group", "left")
     start = F.pmod(F.xxhash64("id", "row"), F.lit(shards)).cast("int")
-    linked = rows.join(groups.select("group"), "group", "left_semi").select("row", "group", start.alias("shard"))
+    linked = (marked.where("large IS NULL").join(groups.select("group"), "group", "left_semi")
+              .unionByName(marked.where("large")).select("row", "group", start.alias("shard")))
     gathered = written(gather(linked, capacities, rounds), "shard-gathered")
 
     # Linked rows keep their shard up to its capacity; all others take the free places.
