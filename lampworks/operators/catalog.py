@@ -25,8 +25,8 @@ LISTING_COLUMNS = ["source_pos", "listing_pos", "catalog_name", "item_type", "it
                    "item_hash", "level", "title"]
 
 
-def resolve_sources(sources: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
-    """One row per manifest line with its location made absolute.
+def resolve_sources(sources: DataFrame, base: str = DEFAULT_BASE, keep: Iterable[str] = ()) -> DataFrame:
+    """One row per manifest line with its location made absolute, and the columns in ``keep``.
 
     Web locations (http or https, any case) are kept; other paths are joined to
     ``base`` unless absolute, then '.' and '..' segments are normalised.
@@ -34,7 +34,7 @@ def resolve_sources(sources: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
     return sources.select(
         "source_pos", "catalog_name",
         resolve_location("path", base).alias("resolved_path"),
-        F.when(F.col("path").isNotNull(), is_web_location("path")).alias("is_url"))
+        F.when(F.col("path").isNotNull(), is_web_location("path")).alias("is_url"), *keep)
 
 
 def last_manifest_lines(sources: DataFrame) -> DataFrame:

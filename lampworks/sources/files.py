@@ -1,134 +1,31 @@
-"""File sources and sinks: CSV catalogs, the JSON registry document, and
-published tables.
-
-Catalog files are small lists of items, one file per catalog; a manifest of
-them is read on the driver (it lists catalogs, not data), and each file is a
-Spark scan.  Quoted, comma-bearing and multi-line titles need
-``multiLine=True``, which reads a file in one task, so a row's place in its
-file is its order inside that task.
-"""
+"""File sources and sinks: the JSON registry document, published tables and
+landed leaderboard pages."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lampworks import schemas
+from lampworks.functions.csv_text import cell_of, csv_cells
 from lampworks.functions.sizing import broadcast_if_small
-from lampworks.session import checkpoint_root
 from lampworks.sources.documents import parse_documents, read_document
 
-# Column names of catalog files, mapped to the listing layout.
-CATALOG_FILE_COLUMNS = {"type": "item_type", "lr2_id": "item_id", "lr2_hash": "item_hash",
-                        "level": "level", "title": "title"}
-
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "nullValue": None, "emptyValue": ""}
 
 
-def _csv_reader(spark: SparkSession, strict: bool = True):
+def _csv_reader(spark: SparkSession):
     reader = spark.read.format("csv")
     for key, value in _CSV_OPTIONS.items():
         if value is not None:
             reader = reader.option(key, value)
-    if not strict:
-        reader = reader.option("mode", "PERMISSIVE")
     return reader
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A manifest CSV (name, path[, is_dan]) as catalog_sources rows."""
-    raw = _csv_reader(spark).load(path)
-    # A manifest lists catalogs, so numbering its lines in one task is fine.
-    pos = F.row_number().over(Window.orderBy(F.monotonically_increasing_id())) - 1
-    flag = (F.col("is_dan").isin("1", "True", "true", "TRUE") if "is_dan" in raw.columns
-            else F.lit(False))
-    return raw.select(pos.cast("int").alias("source_pos"), F.col("name").alias("catalog_name"),
-                      F.col("path"), flag.alias("is_ladder"))
-
-
-def read_catalog_file(spark: SparkSession, path: str, key: str | None = None,
-                      columns: Mapping[str, str] = CATALOG_FILE_COLUMNS) -> DataFrame:
-    """One catalog CSV as listing rows (path, listing_pos, item columns), all text.
-
-    ``key`` is the manifest path the rows are tagged with (default: ``path``).
-    Columns absent from the file are null; other columns are dropped.
-    """
-    raw = _csv_reader(spark).load(path)
-    cols = [(F.col(f"`{src}`") if src in raw.columns else F.lit(None).cast("string")).alias(dst)
-            for src, dst in columns.items()]
-    return raw.select(F.lit(key or path).alias("path"),
-                      F.monotonically_increasing_id().alias("listing_pos"), *cols)
-
-
-STATUS_SCHEMA = T.StructType([T.StructField("source_pos", T.IntegerType()),
-                             T.StructField("path", T.StringType()),
-                             T.StructField("status", T.StringType())])
-
-
-def _numbered_file(spark: SparkSession, path: str, pos: int, key: str | None = None) -> DataFrame:
-    """One catalog file with ``listing_pos`` placed after every earlier file's."""
-    return read_catalog_file(spark, path, key).withColumn(
-        "listing_pos", F.lit(pos).cast("long") * F.lit(1 << 40) + F.col("listing_pos"))
-
-
-def _read_classified(spark: SparkSession, path: str, pos: int, key: str | None, tolerant: bool):
-    """(rows or None, status) for one catalog file.  Tolerant reads are
-    materialised (checkpoint) so a bad file is found here, not later.  Only a
-    missing path and a malformed record are faults of the file; any other
-    error is the job's own and is raised."""
-    if not tolerant:
-        return _numbered_file(spark, path, pos, key), "loaded"
-    checkpoint_root(spark)
-    try:
-        return _numbered_file(spark, path, pos, key).checkpoint(eager=True), "loaded"
-    except (PySparkException, Py4JJavaError) as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text:
-            return None, "missing"
-        if "MALFORMED_RECORD_IN_PARSING" in text:
-            return None, "malformed"
-        raise
-
-
-def _union_listings(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
-    cols = [c.name for c in schemas.CATALOG_LISTINGS.fields]
-    out = spark.createDataFrame([], schemas.CATALOG_LISTINGS)
-    for f in frames:
-        out = out.unionByName(f.select(*cols))
-    return out
-
-
-def read_catalogs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """All catalog files, unioned by column name; a file that cannot be read
-    fails the job.  ``listing_pos`` increases within a file and files come in
-    the given order."""
-    return _union_listings(spark, [_numbered_file(spark, p, i) for i, p in enumerate(paths)])
-
-
-def read_catalogs_tolerant(spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame, DataFrame]:
-    """Like ``read_catalogs``, but a missing or malformed file contributes no
-    rows and is reported, and the job goes on.
-
-    Returns ``(listings, status)`` with one status row per path:
-    ``loaded``, ``missing`` or ``malformed``.
-    """
-    frames, status = [], []
-    for i, p in enumerate(paths):
-        df, state = _read_classified(spark, p, i, None, tolerant=True)
-        if df is not None:
-            frames.append(df)
-        status.append((i, p, state))
-    return _union_listings(spark, frames), spark.createDataFrame(status, STATUS_SCHEMA)
-
-
 # ---------------------------------------------------------------- registry document
 
 def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
@@ -175,8 +72,6 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 # ---------------------------------------------------------------- landed pages
 
-_PAGE_WIDTH = 16  # columns that a landed page may have at most
-
 def read_ranking_pages(spark: SparkSession, path: str, detail: bool = False,
                        relative_to: str | None = None) -> DataFrame:
     """Landed leaderboard page files (CSV, one per page) as landed-table rows.
@@ -185,81 +80,24 @@ def read_ranking_pages(spark: SparkSession, path: str, detail: bool = False,
     file's name (relative to ``relative_to`` when given) and modification
     time become ``file_name`` and ``landed_at``.  Pages have no multi-line
     values, so large files are split across tasks.  Columns are found by each
-    file's own header, whatever their order; a file without one, a row longer
+    file's own header, whatever their number and order; a file without one, a row longer
     than its header and a number that cannot be read fail the job.
     """
     from lampworks.operators.rankings import DETAIL_PAGE_COLUMNS, PAGE_COLUMNS, normalize_ranking_page
 
-    columns = [f"_{i}" for i in range(_PAGE_WIDTH)]
-    raw = (spark.read.format("csv").options(header="false", escape='"', mode="PERMISSIVE", recursiveFileLookup="true")
-           .schema(", ".join(f"{c} string" for c in columns)).load(path)
-           .select("*", F.col("_metadata.file_path").alias("_file"),
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path).where("value <> ''")
+           .select(csv_cells(F.col("value")).alias("cells"), F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_modification_time").alias("_modified")))
-    is_header = (F.array_contains(F.array(*columns), "id") & F.array_contains(F.array(*columns), "name"))
-    headers = raw.where(is_header).select("_file", F.array(*columns).alias("_header")).distinct()
-    rows = raw.where(~F.coalesce(is_header, F.lit(False))).join(
-        broadcast_if_small(headers.withColumnRenamed("_file", "_of")), F.col("_file") == F.col("_of"), "left")
-
-    def cell(name: str):
-        place = F.array_position("_header", name).cast("int")
-        return F.when(place > 0, F.get(F.array(*columns), place - 1)).alias(name)
-
-    faults = F.when(F.col("_header").isNull(), F.concat(F.lit("no header in "), F.col("_file"))).when(
-        F.exists(F.arrays_zip(F.col("_header").alias("h"), F.array(*columns).alias("c")),
-                 lambda x: x["h"].isNull() & x["c"].isNotNull()),
-        F.concat(F.lit("a row longer than the header in "), F.col("_file")))
-    raw = rows.select(*[cell(c) for c in DETAIL_PAGE_COLUMNS | PAGE_COLUMNS],
-                      F.when(faults.isNotNull(), F.raise_error(faults)).otherwise(F.col("_file")).alias("_file"),
-                      "_modified")
+    is_header = F.coalesce(F.array_contains("cells", "id") & F.array_contains("cells", "name"), F.lit(False))
+    headers = raw.where(is_header).select(F.col("_file").alias("_of"), F.col("cells").alias("header")).distinct()
+    rows = raw.where(~is_header).join(broadcast_if_small(headers), F.col("_file") == F.col("_of"), "left")
+    faults = (F.when(F.col("header").isNull(), F.concat(F.lit("no header in "), F.col("_file")))
+              .when(F.col("cells").isNull(), F.concat(F.lit("a malformed row in "), F.col("_file")))
+              .when(F.size("cells") > F.size("header"), F.concat(F.lit("a row longer than the header in "), F.col("_file"))))
+    checked = F.when(faults.isNotNull(), F.raise_error(faults)).otherwise(F.col("_file"))
+    raw = rows.select(*[cell_of(c).alias(c) for c in DETAIL_PAGE_COLUMNS | PAGE_COLUMNS], checked.alias("_file"), "_modified")
     name = F.col("_file")
     if relative_to:
-        prefix = relative_to.rstrip("/") + "/"
-        name = F.regexp_replace(name, "^(file:)?" + re.escape(prefix), "")
-    pages = raw.select("*", name.alias("file_name"),
-                       F.col("_modified").cast("timestamp_ntz").alias("landed_at"))
+        name = F.regexp_replace(name, "^(file:/*(?=/))?" + re.escape(relative_to.rstrip("/") + "/"), "")
+    pages = raw.select("*", name.alias("file_name"), F.col("_modified").cast("timestamp_ntz").alias("landed_at"))
     return normalize_ranking_page(pages, detail)
-
-
-# ---------------------------------------------------------------- manifest-driven load
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    """The full URI of a path on whatever storage it names."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
-
-
-def load_manifest_catalogs(spark: SparkSession, manifest_path: str, base: str | None = None,
-                           tolerant: bool = False):
-    """Read a manifest CSV and every local catalog file it names.
-
-    Paths are resolved against ``base`` (default: the manifest's folder);
-    web locations cannot be read from files and are reported, not fetched.
-    Returns ``(sources, listings, status)``: sources as ``catalog_sources``
-    rows, listings tagged with the manifest path of their file (so
-    ``union_catalogs`` applies), and one status row per manifest line.
-    Without ``tolerant`` an unreadable local file fails the job.
-    """
-    from lampworks.operators.catalog import resolve_sources
-
-    sources = read_manifest(spark, manifest_path)
-    # The storage (scheme and authority) is kept apart from the folder's path.
-    store, folder = re.fullmatch(r"([a-z][a-z0-9+.-]*:(?://[^/]*)?)?(.*)",
-                                 _qualified(spark, base or manifest_path)).groups("")
-    if not base:
-        folder = folder.rpartition("/")[0]
-    # The manifest lists catalogs, not items: its lines are few by nature.
-    lines = resolve_sources(sources, folder).join(sources.select("source_pos", "path"), "source_pos") \
-        .orderBy("source_pos").collect()
-    frames, status = [], []
-    for line in lines:
-        if line.path is None:
-            status.append((line.source_pos, line.path, "no_path"))
-            continue
-        if line.is_url:
-            status.append((line.source_pos, line.path, "remote"))
-            continue
-        df, state = _read_classified(spark, store + line.resolved_path, line.source_pos, line.path, tolerant)
-        if df is not None:
-            frames.append(df)
-        status.append((line.source_pos, line.path, state))
-    return sources, _union_listings(spark, frames), spark.createDataFrame(status, STATUS_SCHEMA)

@@ -6,7 +6,8 @@ import pytest
 
 from lampworks import schemas
 from lampworks.operators import registry
-from lampworks.sources import documents, files, published
+from lampworks.plans import catalogs
+from lampworks.sources import catalog_files, documents, files, published
 
 
 def _write(path, text):
@@ -24,11 +25,11 @@ def test_catalog_text_round_trips(spark, scratch):
            'bms,15,h5,2,低難易度\n')
     path = os.path.join(scratch, "cat.csv")
     _write(path, csv)
-    rows = files.read_catalogs(spark, [path]).orderBy("listing_pos").collect()
+    rows = catalog_files.read_catalogs(spark, [path]).orderBy("listing_pos").collect()
     assert [r.title for r in rows] == ["NA", "  padded  ", 'quote "inside", comma', "two\nlines", "低難易度"]
     assert rows[0].item_id == "007" and rows[2].item_hash is None  # an unquoted empty field reads as null
     out = os.path.join(scratch, "out")
-    files.write_table(files.read_catalogs(spark, [path]), out, fmt="csv")
+    files.write_table(catalog_files.read_catalogs(spark, [path]), out, fmt="csv")
     back = files.read_written(spark, out, fmt="csv").orderBy("listing_pos").collect()
     assert [r.title for r in back] == [r.title for r in rows]
 
@@ -39,7 +40,7 @@ def test_tolerant_read_skips_bad_sources(spark, scratch):
     bad = os.path.join(scratch, "bad.csv")
     _write(bad, 'type,lr2_id,lr2_hash,level,title\nbms,1,"h\n')
     missing = os.path.join(scratch, "missing.csv")
-    listings, status = files.read_catalogs_tolerant(spark, [good, missing, bad])
+    listings, status = catalog_files.read_catalogs_tolerant(spark, [good, missing, bad])
     assert listings.count() == 1
     assert {r.path: r.status for r in status.collect()} == {good: "loaded", missing: "missing", bad: "malformed"}
 
@@ -170,8 +171,8 @@ def test_manifest_drives_catalog_loading(spark, scratch):
            "name,path,is_dan\nFirst,./lists/a.csv,0\nWeb,https://x.example/t.html,0\n"
            "Ladder,lists/../b.csv,1\nGone,./nope.csv,0\n")
     with pytest.raises(Exception):
-        files.load_manifest_catalogs(spark, os.path.join(scratch, "manifest.csv"))[1].collect()
-    sources, listings, status = files.load_manifest_catalogs(spark, os.path.join(scratch, "manifest.csv"),
+        catalog_files.load_manifest_catalogs(spark, os.path.join(scratch, "manifest.csv"))[1].collect()
+    sources, listings, status = catalog_files.load_manifest_catalogs(spark, os.path.join(scratch, "manifest.csv"),
                                                              tolerant=True)
     assert {r.source_pos: r.status for r in status.collect()} == {0: "loaded", 1: "remote", 2: "loaded",
                                                                    3: "missing"}
@@ -185,16 +186,16 @@ def test_tolerant_read_works_without_a_checkpoint_folder_and_raises_other_errors
     good = os.path.join(scratch, "good.csv")
     _write(good, "type,lr2_id,lr2_hash,level,title\nbms,1,h,1,t\n")
     prepared = []
-    monkeypatch.setattr(files, "checkpoint_root", lambda s: prepared.append(s))
-    _, status = files.read_catalogs_tolerant(spark, [good])
+    monkeypatch.setattr(catalog_files, "checkpoint_root", lambda s: prepared.append(s))
+    _, status = catalog_files.read_catalogs_tolerant(spark, [good])
     assert prepared and [r.status for r in status.collect()] == ["loaded"]
 
     def full_disk(*args, **kwargs):
         raise OSError("No space left on device")
 
-    monkeypatch.setattr(files, "read_catalog_file", full_disk)
+    monkeypatch.setattr(catalog_files, "read_csv_files", full_disk)
     with pytest.raises(OSError):
-        files.read_catalogs_tolerant(spark, [good])
+        catalog_files.read_catalogs_tolerant(spark, [good])
 
 
 def test_ranking_pages_keep_quotes_and_follow_each_header(spark, scratch):
@@ -220,5 +221,54 @@ def test_unreadable_page_rows_fail(spark, scratch, page):
 def test_manifest_may_be_a_uri(spark, scratch):
     _write(os.path.join(scratch, "a.csv"), "type,lr2_id,lr2_hash,level,title\nbms,1,h1,1,A\n")
     _write(os.path.join(scratch, "manifest.csv"), "name,path,is_dan\nFirst,./a.csv,0\n")
-    _, listings, status = files.load_manifest_catalogs(spark, f"file:{scratch}/manifest.csv")
+    _, listings, status = catalog_files.load_manifest_catalogs(spark, f"file:{scratch}/manifest.csv")
     assert listings.count() == 1 and [r.status for r in status.collect()] == ["loaded"]
+
+
+def test_many_files_of_any_layout_load_in_a_few_jobs(spark, scratch):
+    # Made-up catalogs: every file has its own column order, and titles hold what CSV has to quote.
+    columns = ["title", "level", "lr2_hash", "lr2_id", "type", "remark"]
+    titles = ["NA", " padded ", 'say "hi", you', "two\nlines", "two\r\nlines", "a\rb", "back\\slash", "#x", "", "低難易度"]
+    want, lines = set(), []
+    os.makedirs(f"{scratch}/lists/[odd] {{name}}")
+    for i in range(300):
+        order = columns[i % 6:] + columns[:i % 6]
+        path = f"lists/[odd] {{name}}/f {i}%41.csv" if i % 7 == 0 else f"lists/表{i}.csv"
+        rows = [{"title": titles[(i + j) % 10], "level": "", "lr2_hash": f"h{j}", "lr2_id": "007", "type": "bms" if j else "BMS",
+                 "remark": "x,"} for j in range(i % 4)]
+        with open(f"{scratch}/{path}", "w", encoding="utf-8-sig" if i % 5 == 0 else "utf-8", newline="") as fh:
+            out = csv.DictWriter(fh, order, lineterminator="\r\n" if i % 2 else "\n")
+            out.writeheader()
+            out.writerows(rows)
+        lines.append((f"c{i}", path, str(i % 2)))
+        want |= {(i, f"c{i}", j + 1, "bms" if j else None, "007", f"h{j}", None, r["title"] or None) for j, r in enumerate(rows)}
+    with open(f"{scratch}/manifest.csv", "w", encoding="utf-8", newline="") as fh:
+        csv.writer(fh).writerows([("name", "path", "is_dan"), *lines])
+    group = f"load-{scratch}"
+    spark.sparkContext.setJobGroup(group, "catalog files")
+    try:
+        loaded = catalogs.load_catalog_files(spark, f"file:{scratch}/manifest.csv", output_dir=f"{scratch}/out")
+        assert {tuple(r) for r in loaded.collect()} == want
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 20  # for 300 files
+    assert {r.status for r in spark.read.parquet(f"{scratch}/out/sources").collect()} == {"loaded"}
+
+
+def test_lines_are_loaded_shadowed_or_missing(spark, scratch):
+    # Made-up catalogs; the page at a web address has a landed copy.
+    os.makedirs(f"{scratch}/landed")
+    _write(f"{scratch}/landed/{catalog_files.landed_name('HTTPS://x.example/t')}", "type,title\ncourse,T\n")
+    _write(f"{scratch}/a.csv", "title\nonly title\n\n")
+    _write(f"{scratch}/bad.csv", 'type,title\nbms,"open\nbms,x\n')
+    manifest = "name,path\nA,a.csv\nB,./x/../a.csv\nA,HTTPS://x.example/t\nC,\nD,gone.csv\n"
+    _write(f"{scratch}/manifest.csv", manifest)
+    got = catalogs.load_catalog_files(spark, f"{scratch}/manifest.csv", f"{scratch}/landed", f"{scratch}/out")
+    assert {tuple(r) for r in got.collect()} == {(1, "B", 1, None, None, None, None, "only title"),
+                                                 (2, "A", 1, "course", None, None, None, "T")}
+    status = spark.read.parquet(f"{scratch}/out/sources").orderBy("source_pos").collect()
+    assert [r.status for r in status] == ["shadowed", "loaded", "loaded", "missing", "missing"]
+    _write(f"{scratch}/manifest.csv", manifest + "E,bad.csv\n")
+    with pytest.raises(ValueError, match="bad.csv"):
+        catalogs.load_catalog_files(spark, f"{scratch}/manifest.csv", f"{scratch}/landed", f"{scratch}/out")
