@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lampworks.operators import catalog, registry
 from lampworks.session import scratch_path
-from lampworks.sources.documents import parse_documents, read_document, write_document
+from lampworks.sources.documents import parse_documents, read_written_document, write_document
 from lampworks.sources.files import read_written, write_table
 from lampworks.sources.tables import LandedTables
 
@@ -133,7 +133,7 @@ def registry_document_round_trip(spark: SparkSession, data_dir: str, output_dir:
     values, misses = registry.refresh_registry(landed, _kept(t), registry.parse_hash_lookups(t.hash_lookups))
     write_document(registry.numbered(values), os.path.join(out, "document"))
     write_table(misses, os.path.join(out, "misses"))
-    return registry.read_registry(parse_documents(read_document(spark, os.path.join(out, "document"))))
+    return registry.read_registry(read_written_document(spark, os.path.join(out, "document")))
 
 
 def bootstrap_registry(spark: SparkSession, data_dir: str, pattern: str = "//diff.example.org",

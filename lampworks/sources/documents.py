@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lampworks.session import checkpoint_root
+
 # The parser travels with the job, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -70,3 +72,22 @@ def write_document(registry: DataFrame, path: str) -> None:
 def read_document(spark: SparkSession, path: str) -> DataFrame:
     """A document file as ``document_pos`` (0) and ``document``."""
     return spark.read.text(path, wholetext=True).select(F.lit(0).alias("document_pos"), F.col("value").alias("document"))
+
+
+def read_written_document(spark: SparkSession, path: str) -> DataFrame:
+    """Registry entries (seq, item_hash, item_type, item_id) of a document that ``write_document`` wrote.
+
+    It holds one entry a line, so its lines are read by as many tasks as the
+    file has blocks.  ``seq`` follows the order of the lines: where the line's
+    block starts in the file, plus the line's place in it.
+    """
+    checkpoint_root(spark)
+    lines = (spark.read.text(path).select("value", F.col("_metadata.file_block_start").alias("block"),
+                                          F.monotonically_increasing_id().alias("id"))
+             .where("value NOT IN ('{', '}')").checkpoint(eager=True))
+    starts = lines.groupBy("block").agg(F.min("id").alias("first"))  # one row for each block of the file
+    entry = F.from_json(F.concat(F.lit("{"), F.regexp_replace("value", "^,", ""), F.lit("}")),
+                        "map<string,array<string>>", {"mode": "FAILFAST"})
+    return (lines.join(F.broadcast(starts), "block")
+            .select((F.col("block") + F.col("id") - F.col("first")).alias("seq"), F.explode(entry).alias("item_hash", "item"))
+            .select("seq", "item_hash", F.col("item")[0].alias("item_type"), F.col("item")[1].alias("item_id")))

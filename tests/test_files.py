@@ -272,3 +272,22 @@ def test_lines_are_loaded_shadowed_or_missing(spark, scratch):
     _write(f"{scratch}/manifest.csv", manifest + "E,bad.csv\n")
     with pytest.raises(ValueError, match="bad.csv"):
         catalogs.load_catalog_files(spark, f"{scratch}/manifest.csv", f"{scratch}/landed", f"{scratch}/out")
+
+
+def test_a_written_registry_is_read_by_lines(spark, scratch):
+    # Made-up hashes with everything that JSON has to escape.
+    keys = ['q"x', "two\nlines", "back\\slash", "{", "}", ",", "低", "", "a\u2028b"] + [f"h{i}" for i in range(3000)]
+    state = spark.createDataFrame([(k, "bms", f"0{i}", i + 1) for i, k in enumerate(keys)], schemas.REGISTRY)
+    documents.write_document(state, f"{scratch}/doc")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        entries = documents.read_written_document(spark, f"{scratch}/doc")
+        assert spark.read.text(f"{scratch}/doc").rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, registry.read_registry(entries).collect())) == sorted(map(tuple, state.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = registry.read_registry(documents.parse_documents(documents.read_document(spark, f"{scratch}/doc")))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, state.collect()))
+    documents.write_document(state.limit(0), f"{scratch}/none")
+    assert documents.read_written_document(spark, f"{scratch}/none").count() == 0
