@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampworks.functions.blanks import DEFAULT_SENTINELS, is_blank
@@ -149,7 +149,7 @@ def registry_conflicts(listings: DataFrame, values: DataFrame) -> DataFrame:
              "registered_type", "registered_id")
 
 
-def _plain_title():
+def plain_title() -> Column:
     """A title for comparison: lower case, blanks and line breaks as one blank; null if nothing is left."""
     text = F.trim(F.regexp_replace(F.lower("title"), r"[ \t\r\n]+", " "))
     return F.when(text != "", text)
@@ -163,12 +163,12 @@ def match_titles(rejects: DataFrame, resolved: DataFrame) -> DataFrame:
     counts the items; rejects without a title have none.
     """
     # Each item stands under its own type and under no type, so one lookup serves every reject.
-    known = (_split(resolved, KEY)[0].select(_plain_title().alias("_title"), *KEY)
+    known = (_split(resolved, KEY)[0].select(plain_title().alias("_title"), *KEY)
              .where(F.col("_title").isNotNull()).distinct()
              .select("*", F.explode(F.array("item_type", F.lit(None))).alias("_scope"))
              .groupBy("_title", "_scope")
              .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*KEY)).alias("_item")))
-    asked = rejects.select("listing_pos", "catalog_name", "title", _plain_title().alias("_asked"), "item_type")
+    asked = rejects.select("listing_pos", "catalog_name", "title", plain_title().alias("_asked"), "item_type")
     titled, untitled = _split(asked, ["_asked"])
     found = titled.join(known, (F.col("_asked") == F.col("_title")) & F.col("item_type").eqNullSafe(F.col("_scope")),
                         "left").drop("_title", "_scope")

@@ -45,16 +45,18 @@ class LeaderboardBuild:
                 "players", "item_table", "ladder_levels", "grades")
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                 fmt: str = "parquet", sort_export: bool = False, landed_registry: bool = False):
+                 fmt: str = "parquet", sort_export: bool = False, landed_registry: bool = False,
+                 until: str | None = None):
         """``landed_registry`` resolves listings with the registry as landed,
-        without adding lookup answers first."""
+        without adding lookup answers first.  ``until`` leaves out what landed
+        from that time on."""
         self.spark = spark
         self.sort_export = sort_export
         self.landed_registry = landed_registry
         self._snapshot: DataFrame | None = None
         self._levels_table: DataFrame | None = None
         self._landed_table: DataFrame | None = None
-        self.tables = LandedTables(spark, data_dir)
+        self.tables = LandedTables(spark, data_dir, until)
         self._output_dir = output_dir
         self.fmt = fmt
 

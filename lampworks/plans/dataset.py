@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lampworks import schemas
 from lampworks.functions.sizing import frozen_side
-from lampworks.operators import marts, rankings
+from lampworks.operators import conversion, marts, rankings
 from lampworks.plans.build import LeaderboardBuild
 from lampworks.sources.published import read_published, write_published
 
@@ -185,3 +185,8 @@ def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LeaderboardBuild(spark, data_dir).tables
     return marts.player_activity(rankings.conform_rankings(t.ranking_rows, t.ranking_detail_rows,
                                                            keep=["landed_at"]))
+
+
+def level_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog's levels in every other catalog's scale, through the items both list."""
+    return conversion.level_conversion(LeaderboardBuild(spark, data_dir).levels)

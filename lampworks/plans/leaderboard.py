@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lampworks.functions.clears import PASS_CLEAR
 from lampworks.operators import rankings, stats
+from lampworks.operators.similar_sets import similar_pairs
 from lampworks.sources.tables import LandedTables
 
 KEY = ["item_type", "item_id"]
@@ -120,3 +123,14 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: item and page from the path, rows, mismatches."""
     t = LandedTables(spark, data_dir)
     return rankings.landing_file_audit(t.ranking_rows, t.ranking_detail_rows)
+
+
+def similar_players(spark: SparkSession, data_dir: str, min_passed: int = 20, min_similarity: float = 0.4) -> DataFrame:
+    """Pairs of players who passed largely the same items.
+
+    ``shared`` counts the items both passed, ``similarity`` divides it by the
+    items either passed.  Players with fewer than ``min_passed`` take no part.
+    """
+    passed = _best(spark, data_dir).where(F.col("clear") >= PASS_CLEAR).select("player_id", "item_type", "item_id")
+    pairs = similar_pairs(passed, "player_id", ["item_type", "item_id"], min_passed, min_similarity)
+    return pairs.withColumnsRenamed({"a": "player_a", "b": "player_b"})

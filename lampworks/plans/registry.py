@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampworks.operators import catalog, registry
+from lampworks.operators import catalog, history, identity, registry, titles
 from lampworks.session import scratch_path
 from lampworks.sources.documents import parse_documents, read_written_document, write_document
 from lampworks.sources.files import read_written, write_table
@@ -104,6 +104,25 @@ def match_rejects_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.match_titles(registry.split_unresolved(resolved)[1], resolved)
 
 
+def match_rejects_by_similar_title(spark: SparkSession, data_dir: str, min_similarity: float = 0.6) -> DataFrame:
+    """For each rejected listing whose title no known item carries, the item with the most similar title."""
+    t = LandedTables(spark, data_dir)
+    resolved = registry.resolve_ids(_kept(t), registry.registry_values(t.hash_registry))
+    return titles.match_similar_titles(registry.split_unresolved(resolved)[1], resolved, min_similarity)
+
+
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which item each hash meant, from which landed registry document on."""
+    return history.registry_history(parse_documents(LandedTables(spark, data_dir).registry_documents))
+
+
+def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashes and items that registry, lookup answers and catalogs connect."""
+    t = LandedTables(spark, data_dir)
+    found = registry.parse_hash_lookups(t.hash_lookups).where(F.col("status") == "found")
+    return identity.identity_groups(identity.identity_links(t.hash_registry, found, _kept(t)))
+
+
 def refresh_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Registry refresh job: add landed answers for unknown catalog hashes.
 

@@ -39,7 +39,7 @@ def document_entries(text: str) -> list[tuple[str, str, str]]:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Registry entries (seq, item_hash, item_type, item_id) of ``document_pos, document``.
+    """Registry entries (seq, item_hash, item_type, item_id) of ``document_pos, document``, which keep their ``document_pos``.
 
     ``seq`` follows the documents' positions and then the order within each.
     A null document counts as empty; a malformed one fails the job.
@@ -49,10 +49,11 @@ def parse_documents(documents: DataFrame) -> DataFrame:
             for place, text in frame.itertuples(index=False):
                 entries = pd.DataFrame(document_entries(text or ""), columns=["item_hash", "item_type", "item_id"])
                 entries.insert(0, "seq", place * _ENTRIES + entries.index.to_numpy("int64"))
+                entries["document_pos"] = place
                 yield entries
 
     return documents.select(F.col("document_pos").cast("long"), "document").mapInPandas(
-        parse, "seq long, item_hash string, item_type string, item_id string")
+        parse, "seq long, item_hash string, item_type string, item_id string, document_pos long")
 
 
 def write_document(registry: DataFrame, path: str) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lampworks import schemas
 
@@ -37,17 +38,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Tables whose rows land over time, and when each did.
+LANDING_TIMES = {"hash_lookups": "looked_up_at", "ranking_rows": "landed_at", "ranking_detail_rows": "landed_at"}
+
+
 class LandedTables:
-    """The input tables of one landing folder, read on first use."""
+    """The input tables of one landing folder, read on first use.
+
+    With ``until`` (a UTC time) they are as they were then: rows that landed
+    at that time or later are left out.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, until: str | None = None):
         self.spark = spark
         self.root = root
+        self.until = until
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            table = read_table(self.spark, self.root, name)
+            if self.until and name in LANDING_TIMES:
+                table = table.where(F.col(LANDING_TIMES[name]) < F.lit(self.until).cast("timestamp_ntz"))
+            self._cache[name] = table
         return self._cache[name]

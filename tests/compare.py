@@ -10,11 +10,11 @@ from collections import Counter
 
 import duckdb
 
-from lampworks.plans import catalogs, dataset, leaderboard, models, registry
+from lampworks.plans import catalogs, dataset, leaderboard, models, registry, updates
 from lampworks.sources.tables import TABLE_SCHEMAS, table_path
-from lampworks.streaming import consensus, grades, ingest
+from lampworks.streaming import consensus, grades, ingest, runs
 
-JOB_MODULES = [catalogs, registry, leaderboard, dataset, models, ingest, consensus, grades]
+JOB_MODULES = [catalogs, registry, leaderboard, dataset, models, ingest, consensus, grades, updates, runs]
 
 
 def job(name: str):
