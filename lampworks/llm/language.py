@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lampworks.llm.storage import read_landed, short_batches, small_side, written
+from lampworks.llm.storage import read_landed, shared, short_batches, small_side, written
 
 ORDER = 3
 # Labelled texts per language that the context trees are counted on.
@@ -33,7 +33,7 @@ _SLICE = 1 << 17  # bytes of a text that are coded at once
 def letters(text: str | None) -> bytes:
     """The lower-case words of a text between single blanks; empty if it has no letters."""
     words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {words} ".encode() if words else b""
+    return f" {words} ".encode() if any(map(str.isalpha, words)) else b""
 
 
 def grams(data: bytes, order: int = ORDER) -> np.ndarray:
@@ -148,7 +148,7 @@ def count_contexts(labelled: DataFrame, order: int = ORDER, texts: int = TRAININ
     ids = labelled.select("id", "lang")
     sizes = ids.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
     thinned = ids.join(F.broadcast(sizes), "lang").where(
-        F.pmod(draw, F.lit(1 << 30)) * F.col("_size") < F.lit(float(2 * texts << 30)))
+        F.pmod(draw, F.lit(1 << 30)).cast("double") * F.col("_size") < F.lit(float(2 * texts << 30)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "id"))
     drawn = thinned.withColumn("_rank", rank).where(F.col("_rank") <= texts).select(F.col("id").alias("_drawn")).distinct()
     sample = labelled.join(small_side(written(drawn, "language-sample")), F.col("id") == F.col("_drawn"))
@@ -189,11 +189,12 @@ def language_udf(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _identifier(spark: SparkSession, learned: ContextTrees | None):
-    trees = spark.sparkContext.broadcast(learned)
+    trees = shared(spark, learned)
 
     @pandas_udf("lang_pred string, score double")
     def identified(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = LanguageCoder(trees.value) if trees.value else None
+        known = trees()
+        coder = LanguageCoder(known) if known else None
         for texts in parts:
             found = [coder.identify(t) if coder else (UNKNOWN, 0.0) for t in texts]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])

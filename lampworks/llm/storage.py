@@ -8,8 +8,12 @@ real bound.
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that gives ``value`` in Python workers; executors get it once each.
+
+    Unlike a plain broadcast it takes the classes of this package along, so
+    executors need no installed copy.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
+
+
 def small_side(table: DataFrame) -> DataFrame:
     """Hint a broadcast of a written table if its files are within the bound.
 

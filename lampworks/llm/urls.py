@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from lampworks.llm.storage import read_landed, short_batches, written
+from lampworks.llm.storage import read_landed, shared, short_batches, written
 
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
@@ -137,13 +137,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     spark = pages.sparkSession
     urls = written(pages.select("page_id", url_host(pages["url"]).alias("host"), url_path(pages["url"]).alias("path")),
                    "urls")
-    words = spark.sparkContext.broadcast(host_words(urls, written(page_words(pages), "page-words")))
+    words = shared(spark, host_words(urls, written(page_words(pages), "page-words")))
     actions = F.create_map(*[F.lit(x) for action, rule in rules for x in (rule, action)])
     ruled = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = ruled.withColumn("verdict", F.when(F.col("rule").isNotNull(), actions[F.col("rule")]))
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        splitter = words.value
+        splitter = words()
         for frame in frames:
             for verdict, rows in frame.groupby("verdict"):
                 found = Counter(b for h, p in zip(rows["host"], rows["path"]) for b in _buckets(splitter.tokens(h, p)))
@@ -153,11 +153,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     counts = (ruled.where("verdict IS NOT NULL").select("host", "path", "verdict")
               .mapInPandas(counted, "verdict string, bucket int, n long")
               .groupBy("verdict", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    shared = spark.sparkContext.broadcast(_naive_bayes(counts))
+    odds = spark.sparkContext.broadcast(_naive_bayes(counts))
 
     @pandas_udf("double")
     def blocked(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        splitter, (offset, weights) = words.value, shared.value
+        splitter, (offset, weights) = words(), odds.value
         for hosts, paths in parts:
             logits = [offset + weights[_buckets(splitter.tokens(h, p))].sum() for h, p in zip(hosts, paths)]
             yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -30, 30))), dtype=float)

@@ -113,3 +113,7 @@ def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     assert all(r.base_failed == (r.n_words < 10 or 5 * r.n_repeat_words > r.n_words) for r in rows)
     assert not any(r.kept and r.base_failed for r in rows)
     assert quality.quality_verdicts(no_docs, labels.limit(0)).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert language.letters("²³ ½ _ 7") == b"" and language.letters("x² Ab") == " x² ab ".encode()
