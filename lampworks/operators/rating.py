@@ -14,6 +14,7 @@ propose levels for listings that carry none.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from lampworks.functions.clears import PASS_CLEAR
 from lampworks.functions.positions import with_position
 from lampworks.functions.sizing import ITEM_TABLE_ROWS, broadcast_if_small, frozen_side
-from lampworks.session import scratch_path
+from lampworks.session import checkpoint_root, scratch_path
 
 KEY = ["item_type", "item_id"]
+BUCKET_PAIRS = 4_000_000  # pairs in one bucket of a large rating
 
 
 def pass_outcomes(best: DataFrame, min_clear: int = PASS_CLEAR) -> DataFrame:
@@ -49,22 +51,35 @@ def fit_rasch(outcomes: DataFrame, prior: float = 0.1, tolerance: float = 1e-3,
     more than ``tolerance``; if ``max_rounds`` do not get there the fit raises.
     """
     spark = outcomes.sparkSession
+    checkpoint_root(spark)
     folder = scratch_path(spark, "rating")
 
     def frozen(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # The pairs are read twice a round: freeze them so no round re-derives them.
-    outcomes = frozen(outcomes.where("item_type IS NOT NULL AND item_id IS NOT NULL AND player_id IS NOT NULL"),
-                      "outcomes")
+    # The pairs are read twice a round: they are written once, in buckets by player like the
+    # players' skills, so that no round derives or shuffles them again.
+    rated = outcomes.where("item_type IS NOT NULL AND item_id IS NOT NULL AND player_id IS NOT NULL").checkpoint(eager=True)
+    buckets = max(spark.sparkContext.defaultParallelism, -(-rated.count() // BUCKET_PAIRS))
+
+    def by_player(df: DataFrame, name: str) -> DataFrame:
+        table = f"{os.path.basename(folder)}_{name}".replace("-", "_")
+        (df.repartition(buckets, "player_id").write.bucketBy(buckets, "player_id").sortBy("player_id")
+         .option("path", f"{folder}/{name}").saveAsTable(table))
+        written = spark.read.table(table)
+        written.schema  # resolved before the name goes; the files stay
+        spark.sql(f"DROP TABLE {table}")
+        return written
+
+    outcomes = by_player(rated, "outcomes")
     if outcomes.isEmpty():
         items = frozen(outcomes.select(*KEY, F.lit(0.0).alias("difficulty")), "items")
-        players = frozen(outcomes.select("player_id", F.lit(0.0).alias("skill")), "players")
+        players = by_player(outcomes.select("player_id", F.lit(0.0).alias("skill")), "players")
         max_rounds = 0
     else:
         items = frozen(outcomes.select(*KEY).distinct().withColumn("difficulty", F.lit(0.0)), "items-0")
-        players = frozen(outcomes.select("player_id").distinct().withColumn("skill", F.lit(0.0)), "players-0")
+        players = by_player(outcomes.select("player_id").distinct().withColumn("skill", F.lit(0.0)), "players-0")
     passed = _sigmoid(F.col("skill") - F.col("difficulty"))
     slope, curve = F.sum(F.col("passed") - passed), F.sum(passed * (1 - passed))
     mean_skill, moved = 0.0, None
@@ -82,7 +97,7 @@ def fit_rasch(outcomes: DataFrame, prior: float = 0.1, tolerance: float = 1e-3,
         scored = (outcomes.join(players.withColumn("skill", F.col("skill") - shift), "player_id")
                   .join(broadcast_if_small(items.drop("before"), ITEM_TABLE_ROWS), KEY))
         step = (slope - prior * (F.first("skill") - (mean_skill - shift))) / (curve + prior)
-        players = frozen(scored.groupBy("player_id").agg(
+        players = by_player(scored.groupBy("player_id").agg(
             (F.first("skill") + shift).alias("before"), (F.first("skill") + _clamped(step)).alias("skill")),
             f"players-{turn}")
         item_move = items.agg(F.max(F.abs(F.col("difficulty") - F.col("before")))).first()[0]
