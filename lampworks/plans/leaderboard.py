@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampworks.functions.clears import PASS_CLEAR
-from lampworks.operators import rankings, stats
+from lampworks.operators import activity, rankings, stats
 from lampworks.operators.similar_sets import similar_pairs
+from lampworks.session import scratch_path
+from lampworks.sources.files import read_written, write_table
 from lampworks.sources.tables import LandedTables
 
 KEY = ["item_type", "item_id"]
@@ -134,3 +138,15 @@ def similar_players(spark: SparkSession, data_dir: str, min_passed: int = 20, mi
     passed = _best(spark, data_dir).where(F.col("clear") >= PASS_CLEAR).select("player_id", "item_type", "item_id")
     pairs = similar_pairs(passed, "player_id", ["item_type", "item_id"], min_passed, min_similarity)
     return pairs.withColumnsRenamed({"a": "player_a", "b": "player_b"})
+
+
+def monthly_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plays, pass share and estimated players per month, by item type and over all types (null).
+
+    The daily summaries behind it are written as the table ``daily`` under
+    ``output_dir``; ``operators.activity.activity_of`` merges any range of them.
+    """
+    daily = os.path.join(output_dir or scratch_path(spark, "activity"), "daily")
+    write_table(activity.daily_activity(_conformed(spark, data_dir, keep=["landed_at"])), daily)
+    month = F.trunc("day", "month").alias("month")
+    return activity.activity_of(read_written(spark, daily).select("*", month), "month")

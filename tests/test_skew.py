@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from lampworks.plans import oracle
+from lampworks.functions import sizing
+from lampworks.operators import marts, rankings, runs
+from lampworks.plans import build, dataset, oracle
 from lampworks.sources.tables import LandedTables, table_path
 
 SKEW_SENSITIVE = ["consensus_note_counts", "best_record_per_player_item", "item_leaderboard_top10",
                   "item_score_rate_median", "publish_record_table", "publish_grade_table",
-                  "item_play_stats", "item_pass_rate_by_grade", "latest_collection_records", "record_score_rates", "item_clear_lamps"]
+                  "item_play_stats", "item_pass_rate_by_grade", "latest_collection_records", "record_score_rates", "item_clear_lamps",
+                  "collection_runs"]
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +42,18 @@ def skewed(spark, data_root, tmp_path_factory):
     return dst
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def side(request, monkeypatch):
+    """Per-item tables within their broadcast bound, or beyond it."""
+    if request.param == "shuffle":
+        real = sizing.frozen_side
+        for module in (build, dataset, marts, rankings, runs):
+            if hasattr(module, "frozen_side"):
+                monkeypatch.setattr(module, "frozen_side", lambda df, max_rows=0: real(df, 0))
+
+
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
-def test_hot_item_changes_no_answer(spark, skewed, name):
+def test_hot_item_changes_no_answer(spark, skewed, side, name):
     got = compare.spark_rows(compare.job(name)(spark, skewed))
     want = compare.duck_rows(oracle.load(name), skewed)
     assert compare.diff(got, want) == ""
