@@ -4,13 +4,15 @@ Numbers and dates are taken for private only if they are valid in their format
 (check digits, calendar, ranges).  A keyed Feistel network permutes each format
 onto itself: a card number becomes another valid card number, a date another
 date.  Equal values get equal pseudonyms, so they stay linked across
-documents, and different values never share one.
+documents, dates also when their formats differ, and different values never
+share one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from datetime import date
 
@@ -130,23 +132,41 @@ def _address(text: str, key: bytes) -> str | None:
     return ".".join(map(str, number.to_bytes(4, "big")))
 
 
+def _other_day(day: date, key: bytes) -> date:
+    """The pseudonym of a day, the same in whichever format it is written.
+
+    Days after the 12th of a month keep to themselves, so that a reader can
+    still tell their day from their month.  Where both could be either, the
+    pseudonym is the same string under both readings.
+    """
+    def swapped(d: date) -> date:
+        return d.replace(month=d.day, day=d.month)
+
+    def form(d: date) -> tuple[bool, int]:
+        return d.day > 12, (d.day > d.month) - (d.day < d.month)
+
+    def valid(number: str) -> bool:
+        return int(number) < _DAYS and form(date.fromordinal(int(number) + _FIRST_DAY)) == form(first)
+
+    turned = day.day < day.month
+    first = swapped(day) if turned else day
+    number = permuted_until(f"{first.toordinal() - _FIRST_DAY:05}", key, "date", valid)
+    new = date.fromordinal(int(number) + _FIRST_DAY)
+    return swapped(new) if turned else new
+
+
 def _date(text: str, key: bytes) -> str | None:
     mark = re.search(r"\D", text)[0]
-    order = {"-": "ymd", ".": "dmy", "/": "mdy"}[mark]
-    # With slashes the day comes first if it can be no month; it then stays above 12.
-    day_first = mark == "/" and int(text[:2]) > 12
-    if day_first:
-        order = "dmy"
+    # With slashes the day comes first if it can be no month.
+    order = {"-": "ymd", ".": "dmy", "/": "dmy" if int(text[:2]) > 12 else "mdy"}[mark]
     parts = dict(zip(order, map(int, text.split(mark))))
     try:
-        day = date(parts["y"], parts["m"], parts["d"]).toordinal() - _FIRST_DAY
+        day = date(parts["y"], parts["m"], parts["d"])
     except ValueError:
         return None
-    if not 0 <= day < _DAYS:
+    if not 0 <= day.toordinal() - _FIRST_DAY < _DAYS:
         return None
-    day = int(permuted_until(f"{day:05}", key, "date", lambda v: int(v) < _DAYS and (
-        not day_first or date.fromordinal(int(v) + _FIRST_DAY).day > 12)))
-    new = date.fromordinal(day + _FIRST_DAY)
+    new = _other_day(day, key)
     return mark.join({"y": f"{new.year}", "m": f"{new.month:02}", "d": f"{new.day:02}"}[c] for c in order)
 
 
@@ -156,7 +176,9 @@ _NUMBERS = {
     "address": (r"\d{1,3}(?:\.\d{1,3}){3}", _address),
     "social_security": (r"\d{3}-\d{2}-\d{4}", _social_security),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
-    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}"
+    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,5}"
+              # An area code of one digit, as in France and Australia.
+              r"|\+\d{2,3}[ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d{2,4}){2,5}|\(\d{3}\) ?\d{3}-\d{4}"
               r"|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
               # French, then British and German, then Spanish numbers.
               r"|0[1-9](?:[ .-]?\d{2}){4}"
@@ -173,8 +195,12 @@ _IBAN_LENGTHS = {country: size for size, countries in {
     25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
     29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@[\w-]+(?:\.[\w-]+)+")
-_SECRET = re.compile(r"[=:]\s*[\"']?([A-Za-z0-9_+/.-]{8,})")
-_SECRET_NAME = re.compile(r"(?:password|passwd|pwd|token|secret|key)[\"']?\s*\Z", re.I)
+_SECRET = re.compile(r"[=:]\s*([\"']?)([A-Za-z0-9_+/.-]{8,})")
+# "key", "api_key", "apikey" and "apiKey", but not "turkey".
+_SECRET_NAME = re.compile(r"(?:(?:(?<![A-Za-z])|(?i:access|api|auth|client|private))(?i:password|passwd|pwd|token|secret|(key))"
+                          r"|(?<=[a-z])(?:Password|Token|Secret|(Key)))[\"']?\s*\Z")
+# Digits among letters, or several capitals within a word: prose has neither.
+_MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]|[a-z][A-Z].*[a-z][A-Z]")
 _ACCESS_KEY = re.compile(r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b")
 
 
@@ -196,8 +222,10 @@ def _found(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
         for hit in _EMAIL.finditer(text):
             yield hit.start(1), hit.end(1), "email", permuted(hit[1], key, "email")
     for hit in _SECRET.finditer(text):
-        if _SECRET_NAME.search(text, max(0, hit.start() - 12), hit.start()):
-            yield hit.start(1), hit.end(1), "secret", permuted(hit[1], key, "secret")
+        name = _SECRET_NAME.search(text, max(0, hit.start() - 20), hit.start())
+        # A quoted word is a secret after "password", but hardly after "key".
+        if name and (_MIXED.search(hit[2]) or hit[1] and not (name[1] or name[2])):
+            yield hit.start(2), hit.end(2), "secret", permuted(hit[2], key, "secret")
     if "AKIA" in text or "ASIA" in text:
         for hit in _ACCESS_KEY.finditer(text):
             yield hit.start(1), hit.end(1), "secret", permuted(hit[1], key, "secret")
@@ -222,8 +250,11 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
 
     Covers card, phone, account and social security numbers, network
     addresses, dates, the names in mail addresses, and secrets.  A null text
-    stays null, with no spans.
+    stays null, with no spans.  An empty key is refused.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+
     @pandas_udf("text string, spans array<struct<kind:string,start:int,end:int>>")
     def replaced(texts: pd.Series) -> pd.DataFrame:
         rows = [pseudonymised(t, key) for t in texts]
@@ -238,9 +269,10 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms for private values.
 
-    The key is the session's ``spark.lampworks.pseudonyms.key``.  Set it to a
-    secret of your own; without one the pseudonyms can be traced back.
+    The key is the session's ``spark.lampworks.pseudonyms.key``.  Where none is
+    set, each call draws a key of its own: its pseudonyms link documents within
+    that result only, and nobody can trace them back.
     """
-    key = spark.conf.get(KEY_SETTING, "not a secret").encode()
+    key = spark.conf.get(KEY_SETTING, "").encode() or secrets.token_bytes(32)
     return (pseudonymise(read_landed(spark, data_dir, "documents"), key)
             .withColumn("n_replaced", F.size("spans")))
