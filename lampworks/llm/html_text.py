@@ -1,5 +1,7 @@
 """Main text of web pages, from paths that the pages of a host agree on.
 
+Tags, class names and lists of links tell what is not part of an article.  A
+name counts only beside other text: one around most of a page marks nothing.
 A page votes for the container that holds most of its plain text, named by a
 generalised path of tags and classes.  Votes are summed per host in Spark, and
 each page is then extracted from the best-voted path that holds a main share of
@@ -28,6 +30,7 @@ _MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_LINK = re.compile(r"\bhref\s*=", re.I)
 _HIDDEN = re.compile(r"\btype\s*=\s*[\"']?hidden\b", re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -42,10 +45,17 @@ LABEL_CHARS = 100
 _DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer discussion footer header menu modal nav navbar navigation newsletter "
-    "notice notices notification pagination popup promo promoted promotion related replies respond search share sharing "
+    "notice notices notification pagination popup promo promoted promotion related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
 _ABOUT_OTHERS = frozenset("has is no with without".split())  # has-sidebar is not a sidebar
+_REPLIES = frozenset("comment comments discussion replies reply respond".split())
+_ARTICLES = frozenset("article entry post story".split())  # a post-header holds the title
+# So many links without other text are a menu.
+MENU_LINKS = 3
+# A character outside links weighs as much as so many inside.
+PLAIN_WEIGHT = 10
 _SPACE = re.compile(r"\s+")
+_NO_WORD = re.compile(r"\W+")
 # An open element ends where one of these begins.
 _ENDS_WITH = {"p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 article section blockquote pre footer header nav "
                              "aside form hr main figure".split()),
@@ -62,6 +72,8 @@ class Element:
     first: int  # of the blocks inside it
     last: int = -1
     form: Element | None = None  # the outermost form around it, or itself
+    names: frozenset[str] = frozenset()  # its names, and those around it, that boilerplate has
+    article: bool = False  # whether it is in an article
 
 
 @dataclass
@@ -70,11 +82,15 @@ class Page:
 
     blocks: list[str] = field(default_factory=list)
     dropped: list[bool] = field(default_factory=list)
+    plain: list[int] = field(default_factory=list)  # characters outside links
+    links: list[int] = field(default_factory=list)
+    parents: list[Element] = field(default_factory=list)
     containers: list[Element] = field(default_factory=list)
 
     def kept_before(self) -> list[int]:
-        """For each block, and the end, the length of the kept text before it."""
-        return [0, *accumulate(0 if d else len(b) for b, d in zip(self.blocks, self.dropped))]
+        """For each block, and the end, the weight of the kept text before it; links count for little."""
+        return [0, *accumulate(0 if d else len(b) + (PLAIN_WEIGHT - 1) * n
+                               for b, d, n in zip(self.blocks, self.dropped, self.plain))]
 
 
 def _labels(rest: str) -> list[list[str]]:
@@ -84,19 +100,17 @@ def _labels(rest: str) -> list[list[str]]:
             if (words := re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower()))]
 
 
-def _is_boilerplate(tag: str, labels: list[list[str]]) -> bool:
-    """Whether a tag starts something that is not part of an article.
+def _boilerplate_names(tag: str, labels: list[list[str]], in_article: bool) -> set[str]:
+    """The labels of a tag that name something beside an article.
 
     A label counts by its first and last word, so that ``top-nav`` and
     ``comments-area`` do and ``has-sidebar`` does not.
     """
-    if tag in _DROPPED_TAGS:
-        return True
-    if tag in ("html", "body", "main"):
-        return False
-    named = any(words[0] not in _ABOUT_OTHERS and not _DROPPED_NAMES.isdisjoint((words[0], words[-1]))
-                for words in labels)
-    return named and (tag != "article" or labels[0][0] in ("comment", "comments", "reply"))
+    if tag in ("html", "body", "main") or tag == "article" and not (labels and labels[0][0] in _REPLIES):
+        return set()
+    return {"-".join(words) for words in labels
+            if words[0] not in _ABOUT_OTHERS and not _DROPPED_NAMES.isdisjoint((words[0], words[-1]))
+            and not (words[-1] == "header" and (in_article or words[0] in _ARTICLES))}
 
 
 def parse(source: str | None) -> Page:
@@ -106,34 +120,53 @@ def parse(source: str | None) -> Page:
     text: list[str] = []
     forms: list[Element] = []
     labelled = False  # whether the open block holds a label
+    lists: list[tuple[int, int]] = []  # first and last block of elements that hold only links
+    outside: list[str] = []  # the text of the open block that is in no link
+    linked, links = False, 0
+
+    def add(piece: str) -> None:
+        text.append(piece)
+        if not linked:
+            outside.append(piece)
 
     def end_block(control: bool = False) -> None:
-        nonlocal labelled
+        nonlocal labelled, links
         block = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if block:
+            in_links = linked or links
+            page.plain.append(len(_NO_WORD.sub("", html.unescape("".join(outside)))) if in_links else len(block))
+            page.links.append(max(links, int(linked)))
+            page.parents.append(stack[-1])
             label = stack[-1].form and (control or labelled) and len(block) <= LABEL_CHARS
             page.blocks.append(block)
             page.dropped.append(stack[-1].dropped or bool(label))
-        labelled = False
+        outside.clear()
+        labelled, links = False, 0
 
     def leave(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
             element.last = len(page.blocks)
+            inside = slice(element.first, element.last)
+            if not (element.article or any(page.plain[inside])) and sum(page.links[inside]) >= MENU_LINKS:
+                lists.append((element.first, element.last))
             if element.tag in _CONTAINERS and not element.dropped:
                 page.containers.append(element)
 
     at = 0
     for mark in _MARKUP.finditer(source):
-        text.append(source[at:mark.start()])
+        add(source[at:mark.start()])
         at = mark.end()
         tag = (mark["tag"] or "").lower()
         if not tag:
             continue
         if tag in _INLINE:
             if tag == "br":
-                text.append(" ")
+                add(" ")
+            elif tag == "a":
+                linked = not mark["close"] and bool(_LINK.search(mark["rest"]))
+                links += linked
             labelled |= tag == "label"
             continue
         end_block(tag == "input" and not _HIDDEN.search(mark["rest"]))
@@ -149,20 +182,56 @@ def parse(source: str | None) -> Page:
         if tag in _EMPTY:
             continue
         labels = _labels(mark["rest"])
-        dropped = stack[-1].dropped or _is_boilerplate(tag, labels)
-        path = f"{stack[-1].path}/{'.'.join([tag, *sorted({'-'.join(words) for words in labels})])}"
-        element = Element(tag, path, dropped, len(page.blocks), form=stack[-1].form)
+        around = stack[-1]
+        dropped = around.dropped or tag in _DROPPED_TAGS and not (tag == "header" and around.article)
+        names = around.names | _boilerplate_names(tag, labels, around.article)
+        path = f"{around.path}/{'.'.join([tag, *sorted({'-'.join(words) for words in labels})])}"
+        element = Element(tag, path, dropped, len(page.blocks), form=around.form, names=names,
+                          article=around.article or tag == "article")
         if tag == "form" and not element.form:
             element.form = element
             forms.append(element)
         stack.append(element)
-    text.append(source[at:] if not source[at:].startswith("<") else "")
+    add(source[at:] if not source[at:].startswith("<") else "")
     end_block()
     leave(0)
+    _drop_named(page)
+    _drop_menus(page, lists)
     _drop_forms(page, forms)
     return page
 
 
+def _drop_named(page: Page) -> None:
+    """Drop what names mark, but not where they are around most of the page's text.
+
+    Names of reader comments count unless the page has no other text.
+    """
+    names = [e.names for e in page.parents]
+    while True:
+        chars = Counter()
+        for around, n, dropped in zip(names, page.plain, page.dropped):
+            chars[around] += 0 if dropped else n
+        free = chars.pop(frozenset(), 0)
+        if any(e.article and not around and not dropped for e, around, dropped in zip(page.parents, names, page.dropped)):
+            break  # an article is what is left
+        others = {a: n for a, n in chars.items() if n and not any(_REPLIES & set(name.split("-")) for name in a)}
+        chars = others or (chars if not free else {})
+        most = max(chars, key=lambda a: (chars[a], sorted(a)), default=None)
+        if most is None or chars[most] <= 2 * free:
+            break
+        names = [around - most for around in names]
+    page.dropped = [dropped or bool(around) for dropped, around in zip(page.dropped, names)]
+
+
+def _drop_menus(page: Page, lists: list[tuple[int, int]]) -> None:
+    """Drop lists of links, but not from a page that has little else."""
+    menus = {i for first, last in lists for i in range(first, last) if not page.dropped[i]}
+    plain = sum(n for n, dropped in zip(page.plain, page.dropped) if not dropped)
+    if PLAIN_WEIGHT * plain > sum(len(page.blocks[i]) for i in menus):
+        for i in menus:
+            page.dropped[i] = True
+
+
 def _drop_forms(page: Page, forms: list[Element]) -> None:
     """Drop the forms of a page, but not one around its article or most of its text."""
     kept = page.kept_before()
@@ -177,15 +246,14 @@ def _drop_forms(page: Page, forms: list[Element]) -> None:
 
 
 def best_container(page: Page) -> tuple[str, int]:
-    """The path of the page's best container and the length of its text; ("", 0) without any.
+    """The path of the page's best container and the weight of its text; ("", 0) without any.
 
     A container scores the text it keeps, and an ``article`` or ``main``
     element more than what surrounds it.
     """
-    best, found = 0.0, ("", 0)
+    best, found, before = 0.0, ("", 0), page.kept_before()
     for element in page.containers:
-        kept = sum(len(b) for b, d in zip(page.blocks[element.first:element.last],
-                                          page.dropped[element.first:element.last]) if not d)
+        kept = before[element.last] - before[element.first]
         weight = {"article": 3.0, "main": 2.0, "body": 0.9}.get(element.tag, 1.0)
         if kept * weight > best:
             best, found = kept * weight, (element.path, kept)
