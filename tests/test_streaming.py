@@ -63,6 +63,20 @@ def test_upserts_rewrite_only_touched_buckets(spark, scratch):
     assert _rows(snapshots.latest(spark, scratch, schema)) == want + Counter([(None, "second")])
 
 
+def test_buckets_grow_with_their_table(spark, scratch):
+    schema = StructType.fromDDL("k long, v string")
+    want, counts = {}, []
+    for batch_id, value in enumerate("abcc"):
+        rows = {k: value for k in range(40 * batch_id, 40 * batch_id + 100)}
+        want |= rows
+        for _ in range(2):  # a replayed batch takes the same number of buckets
+            snapshots.upsert(spark, scratch, spark.createDataFrame(list(rows.items()), schema), ["k"], batch_id, bucket_bytes=500)
+        counts.append(snapshots.layout(spark, scratch)[0])
+        assert _rows(snapshots.latest(spark, scratch, schema)) == Counter(want.items())
+    assert counts[0] == snapshots.FIRST_BUCKETS < counts[-1] and counts == sorted(counts)
+    assert len(os.listdir(scratch)) == len(counts)
+
+
 def test_note_consensus_survives_restart(spark, landing, scratch):
     consensus.run_note_consensus(spark, landing, scratch, max_files_per_trigger=1, stop_after_batches=2)
     consensus.run_note_consensus(spark, landing, scratch, max_files_per_trigger=2)
