@@ -11,14 +11,16 @@ from lampworks.operators import rankings
 from lampworks.sources.tables import TABLE_SCHEMAS, table_path
 
 
-def stream_location(path: str) -> str:
+def stream_location(spark: SparkSession, path: str) -> str:
     """A path the file stream source can watch.
 
     A folder is watched as is.  A table stored as a single file is watched
     through a glob that matches exactly that file, since the source lists a
-    folder or a pattern.
+    folder or a pattern.  The path may lie in any storage that Spark reads.
     """
-    if os.path.isfile(path):
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(at) and fs.getFileStatus(at).isFile():
         folder, name = os.path.split(path)
         return os.path.join(folder, "[" + _glob.escape(name[0]) + "]" + _glob.escape(name[1:]))
     return path
@@ -34,7 +36,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_location(table_path(data_dir, name)))
+    return reader.parquet(stream_location(spark, table_path(data_dir, name)))
 
 
 def conformed_stream(spark: SparkSession, data_dir: str, keep=("file_name", "landed_at"),

@@ -11,6 +11,7 @@ import compare
 from lampworks.plans import oracle
 from lampworks.sources.tables import LandedTables, table_path
 from lampworks.streaming import consensus, grades, ingest, snapshots
+from lampworks.streaming.sources import read_stream, stream_location
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,15 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def test_single_files_are_watched_in_any_storage(spark, data_root):
+    mounted = "fs.viewfs.mounttable.landed.link./in"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mounted, f"file://{os.path.abspath(data_root)}")
+    rows = read_stream(spark, "viewfs://landed/in/sf0.001", "ranking_rows")
+    assert rows.isStreaming
+    path = "viewfs://landed/in/sf0.001/ranking_rows.parquet"
+    assert stream_location(spark, path) == "viewfs://landed/in/sf0.001/[r]anking_rows.parquet"
+
+
 def test_ingest_survives_stop_and_restart(spark, landing, scratch):
     table_dir, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
     ingest.run_ingest(spark, landing, table_dir, ckpt, max_files_per_trigger=1, stop_after_batches=2)
