@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lampworks.functions.positions import with_position
+from lampworks.functions.sizing import broadcast_if_small
 from lampworks.session import checkpoint_root
 
 # The parser travels with the job, so executors need no installed copy of this package.
@@ -42,17 +44,21 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """Registry entries (seq, item_hash, item_type, item_id) of ``document_pos, document``, which keep their ``document_pos``.
 
     ``seq`` follows the documents' positions and then the order within each.
+    Positions may be any whole numbers, so the documents are numbered first.
     A null document counts as empty; a malformed one fails the job.
     """
+    documents = documents.select(F.col("document_pos").cast("long").alias("document_pos"), "document")
+    numbers = with_position(documents.select("document_pos").distinct(), ["document_pos"], "number", start=0)
+
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for place, text in frame.itertuples(index=False):
+            for place, text, number in frame.itertuples(index=False):
                 entries = pd.DataFrame(document_entries(text or ""), columns=["item_hash", "item_type", "item_id"])
-                entries.insert(0, "seq", place * _ENTRIES + entries.index.to_numpy("int64"))
+                entries.insert(0, "seq", number * _ENTRIES + entries.index.to_numpy("int64"))
                 entries["document_pos"] = place
                 yield entries
 
-    return documents.select(F.col("document_pos").cast("long"), "document").mapInPandas(
+    return documents.join(broadcast_if_small(numbers), "document_pos").mapInPandas(
         parse, "seq long, item_hash string, item_type string, item_id string, document_pos long")
 
 

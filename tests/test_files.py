@@ -80,6 +80,13 @@ def test_registry_of_several_documents(spark, scratch):
         assert sorted(map(tuple, again.collect()), key=lambda r: r[3]) == (want if name == "some" else [])
 
 
+def test_registry_documents_at_any_position(spark):
+    # Made-up documents, placed by numbers as large as a time in microseconds.
+    rows = [(1_700_000_000_000_000, '{"b": ["bms", "9"], "c": ["bms", "3"]}'), (-5, '{"b": ["bms", "2"]}')]
+    entries = documents.parse_documents(spark.createDataFrame(rows, "document_pos long, document string"))
+    assert {tuple(r) for r in registry.read_registry(entries).collect()} == {("b", "bms", "9", 1), ("c", "bms", "3", 2)}
+
+
 def test_published_files_keep_text(spark, scratch):
     # Made-up titles with everything that CSV has to quote.
     titles = ["  padded ", 'say "hi", you', "two\nlines", "two\r\nlines", "a\rb", "back\\slash", "#x", "", None, "'", '"', "\t"]
