@@ -62,6 +62,15 @@ def test_a_hash_means_what_the_last_document_said(spark):
         (None, 9, None, None)}
 
 
+def test_the_history_of_documents_placed_by_large_numbers(spark):
+    # Made-up documents, placed by numbers as large as a time in microseconds.
+    first, second = 1_700_000_000_000_000, 1_700_000_000_000_001
+    documents = [(second, '{"h": ["bms", "2"]}'), (first, '{"h": ["bms", "0"], "h": ["bms", "1"]}')]
+    entries = parse_documents(spark.createDataFrame(documents, "document_pos long, document string"))
+    assert {tuple(r) for r in history.registry_history(entries).collect()} == {
+        ("h", first, second, "bms", "1"), ("h", second, None, "bms", "2")}
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_the_history_gives_the_registry_after_each_document(spark, data_root, name):
     spans = registry.registry_history(spark, f"{data_root}/{name}").collect()
