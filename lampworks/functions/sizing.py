@@ -12,6 +12,8 @@ shuffle join, with AQE splitting any hot partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,20 @@ SMALL_TABLE_ROWS = 100_000
 # Per-item tables with a few narrow columns: a million rows is tens of MB.
 ITEM_TABLE_ROWS = 1_000_000
 
+# Rows that one task groups when nearly every row is a group of its own: about 100 MB.
+GROUPED_ROWS = 500_000
+
+
+def spread(df: DataFrame, keys: Sequence[str], rows: int = GROUPED_ROWS) -> DataFrame:
+    """``df`` in partitions by ``keys``, about ``rows`` rows in each however large it is.
+
+    For a grouping by ``keys`` that hardly shrinks its input.  Grouping such
+    rows before they are shuffled saves nothing, and needs memory for all rows
+    of a file split.  ``df`` should be cheap to count, like a scan.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+    return df.repartition(tasks, *keys)
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``

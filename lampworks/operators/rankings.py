@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lampworks.functions import votes
 from lampworks.functions.clears import CLEAR_LABELS, PASS_CLEAR, clear_from_label, ex_score, floor_half
-from lampworks.functions.sizing import frozen_side
+from lampworks.functions.sizing import frozen_side, spread
 
 KEY = ["item_type", "item_id"]
 CONFORMED = ["item_type", "item_id", "player_id", "player_name", "clear", "pg", "gr", "minbp",
@@ -115,7 +115,7 @@ def name_change_history(conformed: DataFrame) -> DataFrame:
 def best_records(conformed: DataFrame) -> DataFrame:
     """Per (item, player): best clear, best score and fewest misses, each
     taken independently over all of the player's rows for the item."""
-    return conformed.groupBy(*KEY, "player_id").agg(
+    return spread(conformed, [*KEY, "player_id"]).groupBy(*KEY, "player_id").agg(
         F.max("clear").alias("clear"),
         F.max(ex_score()).alias("ex_score"),
         F.min("minbp").alias("minbp"))

@@ -1,9 +1,11 @@
 """Size-checked broadcasts: within the bound a side is broadcast, beyond it the
 join runs as a shuffle join with the same answer."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from lampworks.functions.sizing import broadcast_if_small, frozen_side
+from lampworks.functions.sizing import broadcast_if_small, frozen_side, spread
+from lampworks.plans import leaderboard
 
 
 def _join_plan(big, small):
@@ -27,3 +29,17 @@ def test_bound_decides_the_join(spark):
         assert "BroadcastHashJoin" in plan_small and "BroadcastHashJoin" not in plan_large
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tasks_follow_the_rows_of_a_large_grouping(spark):
+    rows = spark.range(1000).selectExpr("id % 700 AS a", "id AS b")
+    assert spread(rows, ["a"], rows=20).rdd.getNumPartitions() == max(50, spark.sparkContext.defaultParallelism)
+    assert spread(rows.limit(0), ["a"]).count() == 0
+
+
+@pytest.mark.parametrize("query", [
+    leaderboard.best_record_per_player_item,
+])
+def test_records_are_dealt_out_before_they_are_grouped(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
