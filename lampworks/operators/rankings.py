@@ -229,12 +229,12 @@ PAGE_PATH = r"^(.*)/([^/]*)/([^/]*)/([^/]*)$"
 
 def repeated_row_audit(df: DataFrame, route: str) -> DataFrame:
     """One data-quality row for one route's landed table."""
-    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+    exact = spread(df, df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
         F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
     # An item was collected again if its pages lie in more than one folder.
     folder = F.regexp_extract("file_name", r"^(.*)/[^/]*/[^/]*/[^/]*$", 1)
-    items = (df.groupBy(*KEY, "player_id")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(folder).alias("_low"), F.max(folder).alias("_high"))
+    items = (spread(df.select(*KEY, "player_id", folder.alias("_folder")), [*KEY, "player_id"]).groupBy(*KEY, "player_id")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_folder").alias("_low"), F.max("_folder").alias("_high"))
              .groupBy(*KEY).agg(F.count_if(F.col("_n") > 1).alias("_repeats"),
                                 (F.min("_low") < F.max("_high")).alias("_again"))
              .agg(F.sum("_repeats").alias("multi_player_items"), F.count_if("_again").alias("recollected_items")))
