@@ -40,6 +40,7 @@ def test_tasks_follow_the_rows_of_a_large_grouping(spark):
 @pytest.mark.parametrize("query", [
     leaderboard.best_record_per_player_item,
     leaderboard.repeated_row_audit,
+    leaderboard.player_lamp_summary,
 ])
 def test_records_are_dealt_out_before_they_are_grouped(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
