@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lampworks.functions.sizing import broadcast_if_small, frozen_side, spread
-from lampworks.plans import leaderboard
+from lampworks.plans import dataset, leaderboard
 
 
 def _join_plan(big, small):
@@ -41,6 +41,7 @@ def test_tasks_follow_the_rows_of_a_large_grouping(spark):
     leaderboard.best_record_per_player_item,
     leaderboard.repeated_row_audit,
     leaderboard.player_lamp_summary,
+    dataset.player_catalog_progress,
 ])
 def test_records_are_dealt_out_before_they_are_grouped(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
