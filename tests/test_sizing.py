@@ -42,6 +42,7 @@ def test_tasks_follow_the_rows_of_a_large_grouping(spark):
     leaderboard.repeated_row_audit,
     leaderboard.player_lamp_summary,
     dataset.player_catalog_progress,
+    leaderboard.item_leaderboard_top10,
 ])
 def test_records_are_dealt_out_before_they_are_grouped(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
