@@ -3,7 +3,8 @@
 Leaderboard rows are the large table, and one item may hold a large share of
 them.  Every summary here is a grouped aggregation whose partial phase runs
 before the shuffle (counts, sums, max/min), so a hot item is reduced inside
-each task first.  Where rows must be matched to a per-item table, the
+each task first.  Groupings that hardly shrink their rows, such as best
+records, deal them out to tasks of bounded size before they group.  Where rows must be matched to a per-item table, the
 per-item table is built by aggregation and joined back; AQE broadcasts it
 when its measured size allows and splits the hot partition otherwise.
 """

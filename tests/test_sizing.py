@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lampworks.functions.sizing import broadcast_if_small, frozen_side, spread
+from lampworks.operators import seasons
 from lampworks.plans import dataset, leaderboard
+from lampworks.sources.tables import read_table
 
 
 def _join_plan(big, small):
@@ -37,7 +39,13 @@ def test_tasks_follow_the_rows_of_a_large_grouping(spark):
     assert spread(rows.limit(0), ["a"]).count() == 0
 
 
+def _merged_season(spark, data_dir):
+    return seasons.merge_season(leaderboard.best_record_per_player_item(spark, data_dir),
+                                read_table(spark, data_dir, "season_records"))
+
+
 @pytest.mark.parametrize("query", [
+    _merged_season,
     leaderboard.best_record_per_player_item,
     leaderboard.repeated_row_audit,
     leaderboard.player_lamp_summary,
