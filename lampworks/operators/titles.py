@@ -1,8 +1,8 @@
 """Known items with the title most similar to a given one.
 
 Titles compare by the pieces of three characters that they hold.  Two titles
-that are similar enough must share one of their rarer pieces, so only those
-are joined; the few pairs found are then compared in full.
+that are similar enough must share one of their rarer pieces, so only those are
+joined; the pairs that can still share enough are then compared in full.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from lampworks.session import checkpoint_root
 
 PIECE = 3
 
+# Known titles for each task of a comparison.
+TASK_TITLES = 20_000
+
 
 def pieces(title: Column) -> Column:
     """The distinct runs of three characters of a title; a shorter title is its own only piece."""
@@ -23,17 +26,27 @@ def pieces(title: Column) -> Column:
     return F.array_distinct(runs)
 
 
+def _cut(titles: DataFrame) -> DataFrame:
+    """Each title with each of its pieces; those of another scope are other pieces."""
+    return (titles.select("title", "scope", F.explode(pieces(F.col("title"))).alias("piece"))
+            .select("title", "scope", F.struct("scope", "piece").alias("piece")))
+
+
 def _rare_pieces(titles: DataFrame, counts: DataFrame, least: float) -> DataFrame:
     """Each title with each of its ``rare`` pieces, one of which any similar title must share.
 
     Of n pieces, a title ``least`` similar shares at least ``least * n``; so it
     shares one of any n - ceil(least * n) + 1, and the rarest meet fewest others.
+    ``behind`` counts the piece and those less rare, ``pieces`` holds the
+    numbers of all that known titles have, and ``size`` counts all.
     """
-    known = titles.withColumn("rare", F.explode("pieces")).join(counts, "rare", "left")
-    place = F.row_number().over(Window.partitionBy("title", "scope").orderBy(F.coalesce("titles", F.lit(0)), "rare"))
-    size = F.size("pieces")
-    return (known.withColumn("place", place).where(F.col("place") <= size - F.ceil(size * least - 1e-9) + 1)
-            .select("title", "scope", "pieces", "rare"))
+    known = F.when(F.col("number").isNotNull(), F.struct("titles", "number"))
+    ranked = (_cut(titles).join(counts, "piece", "left").groupBy("title", "scope")
+              .agg(F.count(F.lit(1)).alias("size"), F.array_sort(F.collect_list(known))["number"].alias("pieces")))
+    # Pieces that no known title has are the rarest, and meet none.
+    behind = F.size("pieces") - F.col("place")
+    return (ranked.select("*", F.posexplode("pieces").alias("place", "rare")).withColumn("behind", behind)
+            .where(F.col("behind") >= F.ceil(F.col("size") * least - 1e-9)).drop("place"))
 
 
 def most_similar_titles(asked: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
@@ -43,16 +56,22 @@ def most_similar_titles(asked: DataFrame, known: DataFrame, min_similarity: floa
     titles by pieces in either); several rows if several titles are equally
     similar, none below ``min_similarity``.  A null scope is a scope.
     """
-    asked, known = (t.select("title", "scope").distinct().withColumn("pieces", pieces(F.col("title"))) for t in (asked, known))
-    counts = known.select(F.explode("pieces").alias("rare")).groupBy("rare").agg(F.count(F.lit(1)).alias("titles"))
-    left = _rare_pieces(asked, counts, min_similarity)
-    right = _rare_pieces(known, counts, min_similarity).select(
-        F.col("title").alias("match"), F.col("scope").alias("in_scope"), F.col("pieces").alias("of_match"), "rare")
-    sizes = F.least(F.size("pieces"), F.size("of_match")) >= min_similarity * F.greatest(F.size("pieces"), F.size("of_match")) - 1e-9
-    both = F.size(F.array_intersect("pieces", "of_match"))
-    pairs = (left.join(right, (left["rare"] == right["rare"]) & F.col("scope").eqNullSafe(F.col("in_scope")) & sizes)
-             .select("title", "scope", "match",
-                     (both / (F.size("pieces") + F.size("of_match") - both)).alias("similarity"))
+    spark = known.sparkSession
+    checkpoint_root(spark)
+    # A few MB of titles make millions of comparisons, so tasks are dealt by titles and not by bytes.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-known.count() // TASK_TITLES))
+    asked, known = (t.select("title", "scope").repartition(tasks, "title", "scope").distinct() for t in (asked, known))
+    counts = (_cut(known).groupBy("piece").agg(F.count(F.lit(1)).alias("titles"))
+              .withColumn("number", F.monotonically_increasing_id()).checkpoint(eager=True))
+    left = _rare_pieces(asked, counts, min_similarity).repartition(tasks, "rare")
+    right = _rare_pieces(known, counts, min_similarity).repartition(tasks, "rare").select(
+        "rare", F.col("title").alias("match"), *[F.col(c).alias(f"of_{c}") for c in ("size", "behind", "pieces")])
+    # No title shares more than the smaller one has, nor, from the rarest piece in both on, more than is behind it.
+    most = F.least("size", "of_size", "behind", "of_behind")
+    total = F.col("size") + F.col("of_size")
+    both = F.size(F.array_intersect("pieces", "of_pieces"))
+    similarity = F.when(most >= min_similarity * (total - most) - 1e-9, both / (total - both))
+    pairs = (left.join(right, "rare").select("title", "scope", "match", similarity.alias("similarity"))
              .where(F.col("similarity") >= min_similarity).distinct())
     best = F.max("similarity").over(Window.partitionBy("title", "scope"))
     return pairs.withColumn("best", best).where("similarity = best").drop("best")

@@ -104,6 +104,15 @@ def test_most_similar_titles_equal_all_pairs(spark, least):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_titles_are_dealt_out_before_they_are_compared(spark):
+    frame = spark.createDataFrame([("neon drift", None)], "title string, scope string")
+    similar = titles.most_similar_titles(frame, frame, 0.6)
+    assert [r.similarity for r in similar.collect()] == [1.0]
+    # Both sides of the comparison, whatever their size in bytes.
+    joined = similar._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count("RepartitionByExpression [rare") == 2
+
+
 def test_similar_pairs_are_exact_and_nearly_all_found(spark):
     rnd = random.Random(8)
     sets = {}
