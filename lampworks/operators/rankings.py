@@ -113,10 +113,14 @@ def name_change_history(conformed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- best records
 
-def best_records(conformed: DataFrame) -> DataFrame:
+def best_records(conformed: DataFrame, dealt_by: Sequence[str] = (*KEY, "player_id")) -> DataFrame:
     """Per (item, player): best clear, best score and fewest misses, each
-    taken independently over all of the player's rows for the item."""
-    return spread(conformed, [*KEY, "player_id"]).groupBy(*KEY, "player_id").agg(
+    taken independently over all of the player's rows for the item.
+
+    Where the records are next grouped by player, ``dealt_by`` the player
+    alone keeps that grouping in the same tasks, without another shuffle.
+    """
+    return spread(conformed, dealt_by).groupBy(*KEY, "player_id").agg(
         F.max("clear").alias("clear"),
         F.max(ex_score()).alias("ex_score"),
         F.min("minbp").alias("minbp"))

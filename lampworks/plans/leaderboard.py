@@ -74,7 +74,7 @@ def item_clear_lamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_lamp_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items per player at each best clear status."""
-    return rankings.player_lamp_summary(_best(spark, data_dir))
+    return rankings.player_lamp_summary(rankings.best_records(_conformed(spark, data_dir), ["player_id"]))
 
 
 def item_leaderboard_top10(spark: SparkSession, data_dir: str) -> DataFrame:
