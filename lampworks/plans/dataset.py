@@ -153,7 +153,7 @@ def item_pass_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_catalog_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player, catalog and level: items played and passed."""
     build = LeaderboardBuild(spark, data_dir)
-    return marts.player_catalog_progress(build.levels, rankings.best_records(build.conformed))
+    return marts.player_catalog_progress(build.levels, rankings.best_records(build.conformed, ["player_id"]))
 
 
 def level_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_records_are_dealt_out_before_they_are_grouped(spark, small_dir, query):
     assert "REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("query", [leaderboard.player_lamp_summary])
+@pytest.mark.parametrize("query", [leaderboard.player_lamp_summary, dataset.player_catalog_progress])
 def test_records_are_summed_per_player_where_they_were_grouped(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
