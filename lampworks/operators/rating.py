@@ -25,7 +25,13 @@ from lampworks.functions.sizing import ITEM_TABLE_ROWS, broadcast_if_small, froz
 from lampworks.session import checkpoint_root, scratch_path
 
 KEY = ["item_type", "item_id"]
-BUCKET_PAIRS = 4_000_000  # pairs in one bucket of a large rating
+BUCKET_PAIRS = 4_000_000  # most pairs in one bucket of a large rating
+RATED_ITEMS = 4_000_000  # items that a round broadcasts, each as two or three numbers: about 100 MB
+
+
+def bucket_count(pairs: int, cores: int) -> int:
+    """Buckets for ``pairs``: a multiple of ``cores``, so that no core waits while others work on the last few."""
+    return cores * max(1, -(-pairs // (cores * BUCKET_PAIRS)))
 
 
 def pass_outcomes(best: DataFrame, min_clear: int = PASS_CLEAR) -> DataFrame:
@@ -61,24 +67,32 @@ def fit_rasch(outcomes: DataFrame, prior: float = 0.1, tolerance: float = 1e-3,
     # The pairs are read twice a round: they are written once, in buckets by player like the
     # players' skills, so that no round derives or shuffles them again.
     rated = outcomes.where("item_type IS NOT NULL AND item_id IS NOT NULL AND player_id IS NOT NULL").checkpoint(eager=True)
-    buckets = max(spark.sparkContext.defaultParallelism, -(-rated.count() // BUCKET_PAIRS))
+    buckets = bucket_count(rated.count(), spark.sparkContext.defaultParallelism)
+    # In the rounds an item is a number, which is looked up and grouped by much faster than two texts.
+    numbers = frozen(with_position(rated.select(*KEY).distinct(), KEY, "item"), "numbers")
+    few_items = numbers.count() <= RATED_ITEMS
+
+    def beside(per_item: DataFrame) -> DataFrame:
+        return F.broadcast(per_item) if few_items else per_item
 
-    def by_player(df: DataFrame, name: str) -> DataFrame:
+    def by_player(df: DataFrame, name: str, dealt: bool = False) -> DataFrame:
+        """``df`` in buckets by player; ``dealt`` if it was grouped from such buckets and its rows still lie in them."""
         table = f"{os.path.basename(folder)}_{name}".replace("-", "_")
-        (df.repartition(buckets, "player_id").write.bucketBy(buckets, "player_id").sortBy("player_id")
+        ((df if dealt else df.repartition(buckets, "player_id")).write.bucketBy(buckets, "player_id").sortBy("player_id")
          .option("path", f"{folder}/{name}").saveAsTable(table))
         written = spark.read.table(table)
         written.schema  # resolved before the name goes; the files stay
         spark.sql(f"DROP TABLE {table}")
         return written
 
-    outcomes = by_player(rated, "outcomes")
+    outcomes = by_player(rated.join(broadcast_if_small(numbers, ITEM_TABLE_ROWS), KEY)
+                         .select("item", "player_id", "passed"), "outcomes")
     if outcomes.isEmpty():
-        items = frozen(outcomes.select(*KEY, F.lit(0.0).alias("difficulty")), "items")
+        items = frozen(outcomes.select("item", F.lit(0.0).alias("difficulty")), "items")
         players = by_player(outcomes.select("player_id", F.lit(0.0).alias("skill")), "players")
         max_rounds = 0
     else:
-        items = frozen(outcomes.select(*KEY).distinct().withColumn("difficulty", F.lit(0.0)), "items-0")
+        items = frozen(numbers.select("item", F.lit(0.0).alias("difficulty")), "items-0")
         players = by_player(outcomes.select("player_id").distinct().withColumn("skill", F.lit(0.0)), "players-0")
     passed = _sigmoid(F.col("skill") - F.col("difficulty"))
     slope, curve = F.sum(F.col("passed") - passed), F.sum(passed * (1 - passed))
@@ -86,20 +100,20 @@ def fit_rasch(outcomes: DataFrame, prior: float = 0.1, tolerance: float = 1e-3,
     for turn in range(1, max_rounds + 1):
         # Items are few next to pairs; broadcasting them (behind a row bound)
         # keeps a hot item's pairs where they are instead of in one task.
-        scored = outcomes.join(players, "player_id").join(broadcast_if_small(items, ITEM_TABLE_ROWS), KEY)
+        scored = outcomes.join(players.hint("shuffle_hash"), "player_id").join(beside(items), "item")
         step = (-slope - prior * F.first("difficulty")) / (curve + prior)
-        new_items = frozen(scored.groupBy(*KEY).agg(
+        new_items = frozen(scored.groupBy("item").agg(
             F.first("difficulty").alias("before"), (F.first("difficulty") + _clamped(step)).alias("difficulty")),
             f"items-{turn}")
         shift = new_items.agg(F.avg("difficulty")).first()[0]
-        items = new_items.select(*KEY, (F.col("difficulty") - shift).alias("difficulty"), "before")
+        items = new_items.select("item", (F.col("difficulty") - shift).alias("difficulty"), "before")
 
-        scored = (outcomes.join(players.withColumn("skill", F.col("skill") - shift), "player_id")
-                  .join(broadcast_if_small(items.drop("before"), ITEM_TABLE_ROWS), KEY))
+        scored = (outcomes.join(players.withColumn("skill", F.col("skill") - shift).hint("shuffle_hash"), "player_id")
+                  .join(beside(items.drop("before")), "item"))
         step = (slope - prior * (F.first("skill") - (mean_skill - shift))) / (curve + prior)
         players = by_player(scored.groupBy("player_id").agg(
             (F.first("skill") + shift).alias("before"), (F.first("skill") + _clamped(step)).alias("skill")),
-            f"players-{turn}")
+            f"players-{turn}", dealt=few_items)
         item_move = items.agg(F.max(F.abs(F.col("difficulty") - F.col("before")))).first()[0]
         player_move, mean_skill = players.agg(
             F.max(F.abs(F.col("skill") - F.col("before"))), F.avg("skill")).first()
@@ -111,10 +125,11 @@ def fit_rasch(outcomes: DataFrame, prior: float = 0.1, tolerance: float = 1e-3,
         if max_rounds:
             raise RuntimeError(f"the rating still moves by {moved} after {max_rounds} rounds")
 
-    item_stats = outcomes.groupBy(*KEY).agg(F.count(F.lit(1)).cast("long").alias("players"),
-                                            F.avg("passed").alias("pass_rate"))
+    item_stats = outcomes.groupBy("item").agg(F.count(F.lit(1)).cast("long").alias("players"),
+                                              F.avg("passed").alias("pass_rate"))
     player_stats = outcomes.groupBy("player_id").agg(F.count(F.lit(1)).cast("long").alias("items"))
-    return items.join(item_stats, KEY), players.join(player_stats, "player_id")
+    return (numbers.join(items, "item").join(item_stats, "item").drop("item"),
+            players.join(player_stats, "player_id"))
 
 
 def _clamped(step, most: float = 2.0):
@@ -142,16 +157,19 @@ def recommend_next(skills: DataFrame, difficulties: DataFrame, passed: DataFrame
     """
     ranked = with_position(difficulties.select(*KEY, "difficulty"), ["difficulty", *KEY], "_place")
     ranked = frozen_side(ranked)
-    end = skills.select("player_id", F.lit(ranked.count() + 1).cast("long").alias("_place"))
-    places = passed.join(ranked, KEY).select("player_id", "_place").unionByName(end)
+    # The row behind a player's last place carries the skill, so that the lists needn't meet the skills again.
+    end = skills.select("player_id", F.lit(ranked.count() + 1).cast("long").alias("_place"), "skill")
+    places = passed.join(ranked, KEY).select("player_id", "_place").unionByName(end, allowMissingColumns=True)
     order = Window.partitionBy("player_id").orderBy("_place")
     before = F.lag("_place", 1, 0).over(order)
-    gaps = places.select("player_id", "_place", before.alias("_before"),
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gaps = places.select("player_id", "_place", before.alias("_before"), F.max("skill").over(whole).alias("skill"),
                          (before - F.row_number().over(order) + 1).alias("_listed"))
     room = F.least(F.col("_place") - F.col("_before") - 1, n - F.col("_listed"))
-    open_places = gaps.where(room > 0).select(
-        "player_id", "_listed", F.posexplode(F.sequence(F.col("_before") + 1, F.col("_before") + room)).alias("_i", "_place"))
-    return (open_places.join(ranked, "_place").join(skills.select("player_id", "skill"), "player_id")
+    open_places = gaps.where((room > 0) & F.col("skill").isNotNull()).select(
+        "player_id", "skill", "_listed",
+        F.posexplode(F.sequence(F.col("_before") + 1, F.col("_before") + room)).alias("_i", "_place"))
+    return (open_places.join(ranked, "_place")
             .select("player_id", (F.col("_listed") + F.col("_i") + 1).cast("int").alias("rank"), *KEY,
                     pass_chance().alias("pass_chance")))
 

@@ -42,8 +42,9 @@ def recommend_next_items(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     """For each rated player, the listed items not yet passed that they would likeliest pass next."""
     items, players = _ratings(spark, data_dir)
     build = LeaderboardBuild(spark, data_dir)
-    best = rankings.best_records(build.conformed)
-    passed = best.where(F.col("clear") >= PASS_CLEAR).select(*KEY, "player_id")
+    # A player's best clear is a pass exactly where any of their rows is one.
+    best = rankings.best_records(build.conformed.where(F.col("clear") >= PASS_CLEAR))
+    passed = best.select(*KEY, "player_id")
     return rating.recommend_next(players, items.join(build.listed_keys, KEY, "left_semi"), passed, n)
 
 

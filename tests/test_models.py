@@ -71,6 +71,11 @@ def test_rasch_fit_says_when_it_does_not_settle_and_takes_no_outcomes(spark):
     assert [t.count() for t in rating.fit_rasch(spark.createDataFrame([], schema))] == [0, 0]
 
 
+def test_rating_buckets_keep_all_cores_busy():
+    most = rating.BUCKET_PAIRS
+    assert [rating.bucket_count(n, 12) for n in (0, 5, 12 * most, 15 * most, 25 * most)] == [12, 12, 12, 24, 36]
+
+
 def test_level_model_beats_constant_on_held_out_items(spark):
     rnd = random.Random(3)
     best, levels = [], []
