@@ -49,6 +49,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     return df
 
 
+def shuffled_side(df: DataFrame) -> DataFrame:
+    """``df`` as a join side that is never broadcast.
+
+    For tables that grow with the items and meet others of that kind.  Each
+    broadcast passes its rows through the driver, and a job with many such
+    joins would send it a multiple of the table.
+    """
+    return df.hint("merge")
+
+
 def frozen_side(df: DataFrame, max_rows: int = ITEM_TABLE_ROWS) -> DataFrame:
     """Materialise ``df`` and hint a broadcast if it has at most ``max_rows`` rows."""
     checkpoint_root(df.sparkSession)

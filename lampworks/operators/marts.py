@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lampworks.functions.clears import PASS_CLEAR
-from lampworks.functions.sizing import frozen_side
+from lampworks.functions.sizing import frozen_side, shuffled_side
 
 KEY = ["item_type", "item_id"]
 
@@ -34,7 +34,7 @@ def build_items(resolved: DataFrame) -> DataFrame:
 def attach_note_counts(items: DataFrame, voted: DataFrame, how: str = "left") -> DataFrame:
     """Items with their voted note count (``how='inner'`` keeps only items
     that have landed rows)."""
-    return items.join(voted.select(*KEY, "num_notes"), KEY, how) \
+    return items.join(shuffled_side(voted.select(*KEY, "num_notes")), KEY, how) \
         .select(*KEY, "item_hash", "title", "num_notes")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lampworks.functions.blanks import DEFAULT_SENTINELS, is_blank
 from lampworks.functions.lookups import FOUND, parse_answer
 from lampworks.functions.positions import with_position
-from lampworks.functions.sizing import broadcast_if_small
+from lampworks.functions.sizing import broadcast_if_small, shuffled_side
 from lampworks.operators.catalog import normalize_catalog
 
 KEY = ["item_type", "item_id"]
@@ -91,7 +91,7 @@ def resolve_ids(listings: DataFrame, values: DataFrame) -> DataFrame:
     reg = values.select("item_hash", F.col("item_type").alias("_rt"),
                         F.col("item_id").alias("_ri"), F.lit(True).alias("_hit"))
     keyed, keyless = _split(listings, ["item_hash"])
-    joined = keyed.join(reg, "item_hash", "left")
+    joined = keyed.join(shuffled_side(reg), "item_hash", "left")
     cols = []
     for c in listings.columns:
         if c == "item_type":
@@ -108,7 +108,7 @@ def resolve_hashes(listings: DataFrame, inverse: DataFrame) -> DataFrame:
     listing's hash.  Ids compare as exact text."""
     inv = inverse.select(*KEY, F.col("item_hash").alias("_rh"))
     keyed, keyless = _split(listings, KEY)
-    joined = keyed.join(inv, KEY, "left")
+    joined = keyed.join(shuffled_side(inv), KEY, "left")
     cols = [F.coalesce(F.col("_rh"), F.col(c)).alias(c) if c == "item_hash" else F.col(c)
             for c in listings.columns]
     return joined.select(*cols).unionByName(keyless)
@@ -191,7 +191,7 @@ def unknown_hashes(listings: DataFrame, registered: DataFrame,
                    sentinels: Iterable[str] = DEFAULT_SENTINELS) -> DataFrame:
     """Mentioned hashes the registry does not know: the lookup work list."""
     return distinct_hashes(listings, sentinels).join(
-        registered.select("item_hash"), "item_hash", "left_anti")
+        shuffled_side(registered.select("item_hash")), "item_hash", "left_anti")
 
 
 def harvest_registry(listings: DataFrame, order: list[str] | None = None,
@@ -249,8 +249,8 @@ def refresh_registry(values: DataFrame, listings: DataFrame, answers: DataFrame,
     """
     unknown = unknown_hashes(listings, values, sentinels)
     found = answers.where(F.col("status") == FOUND).select("item_hash", "item_type", "item_id")
-    added = unknown.join(found, "item_hash", "inner")
-    misses = unknown.join(found.select("item_hash"), "item_hash", "left_anti")
+    added = unknown.join(shuffled_side(found), "item_hash", "inner")
+    misses = unknown.join(shuffled_side(found.select("item_hash")), "item_hash", "left_anti")
     old = values.select("item_hash", "item_type", "item_id", "_order")
     new = added.select("item_hash", "item_type", "item_id",
                        order_key(1, F.lit(None), "item_hash").alias("_order"))

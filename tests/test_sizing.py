@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lampworks.functions.sizing import broadcast_if_small, frozen_side, spread
-from lampworks.operators import seasons
+from lampworks.operators import marts, registry, seasons
 from lampworks.plans import dataset, leaderboard
 from lampworks.sources.tables import read_table
 
@@ -33,6 +33,26 @@ def test_bound_decides_the_join(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_tables_that_grow_with_the_items_are_not_broadcast(spark):
+    values = registry.registry_values(spark.createDataFrame(
+        [(0, "h1", "bms", "1"), (1, "h2", "bms", "1")], "seq long, item_hash string, item_type string, item_id string"))
+    listings = spark.createDataFrame([("h1", None, None, "a"), ("h3", "bms", "2", "b"), ("h4", "bms", "3", "c")],
+                                     "item_hash string, item_type string, item_id string, title string")
+    answers = spark.createDataFrame([("h3", "bms", "9", "found")],
+                                    "item_hash string, item_type string, item_id string, status string")
+    voted = spark.createDataFrame([("bms", "2", 700)], "item_type string, item_id string, num_notes long")
+    refreshed, misses = registry.refresh_registry(values, listings, answers)
+    for df, want in [
+        (registry.resolve_catalog(listings, values).select("title", "item_id", "item_hash"),
+         {("a", "1", "h2"), ("b", "2", "h3"), ("c", "3", "h4")}),
+        (refreshed.select("item_hash", "item_id"), {("h1", "1"), ("h2", "1"), ("h3", "9")}),
+        (misses, {("h4",)}),
+        (marts.attach_note_counts(listings, voted, how="inner").select("title", "num_notes"), {("b", 700)}),
+    ]:
+        assert set(map(tuple, df.collect())) == want
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tasks_follow_the_rows_of_a_large_grouping(spark):
     rows = spark.range(1000).selectExpr("id % 700 AS a", "id AS b")
     assert spread(rows, ["a"], rows=20).rdd.getNumPartitions() == max(50, spark.sparkContext.defaultParallelism)
